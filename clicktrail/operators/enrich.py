@@ -41,10 +41,13 @@ def enriched_hits(hits: DataFrame) -> DataFrame:
     return blanks_to_null(wide)
 
 
-def attribution_inputs(hits: DataFrame) -> DataFrame:
-    """The narrow per-hit inputs of attribution: visitor, order keys, event and the three values."""
+def attribution_inputs(hits: DataFrame, keep: tuple[str, ...] = ("hit_id",)) -> DataFrame:
+    """The narrow per-hit inputs of attribution: visitor, order keys, event and the three values.
+
+    ``keep`` names id columns carried along (landed hits have ``hit_id``; file lines do not).
+    """
     return hits.select(
-        "hit_id",
+        *keep,
         "ip",
         "hit_time_gmt",
         "event_list",
