@@ -29,7 +29,7 @@ from clicktrail.plans.report import search_revenue_report
 from clicktrail.plans.rollups import keyword_revenue_totals
 from clicktrail.schema import PURCHASE
 from clicktrail.session import build_session, fresh_output_dir
-from clicktrail.sinks.report_files import read_report, write_report, write_report_set, write_tsv, report_path
+from clicktrail.sinks.report_files import read_report, report_path, write_report, write_report_set
 from clicktrail.sources import tables
 from clicktrail.sources.hit_files import CLEAN, CORRUPT, parse_hit_lines, read_hit_files
 
@@ -64,10 +64,17 @@ def run_search_revenue_job(lines: DataFrame, target: str, run_date: str, **scan)
         log.info("corrupt lines received: %d", counts["corrupt"])
         log.info("clean lines processed: %d", counts["clean"])
         report = file_revenue_report(parsed.where(F.col("kind") == CLEAN), **scan)
-        write_report(report, target, run_date)
+        path = write_report(report, target, run_date)
     finally:
         parsed.unpersist()
-    return file_revenue_report(parse_hit_lines(lines).where(F.col("kind") == CLEAN), **scan)
+    return typed_report(read_report(lines.sparkSession, path))
+
+
+def typed_report(written: DataFrame) -> DataFrame:
+    """A report read back from its file, with revenue as decimal(18,2), in report order."""
+    return written.select(
+        "search_engine_domain", "search_keyword", F.col("revenue").cast("decimal(18,2)").alias("revenue")
+    ).orderBy(*report_order())
 
 
 def run_search_revenue_job_on_files(spark: SparkSession, source: str, target: str, run_date: str) -> DataFrame:
@@ -84,7 +91,7 @@ def run_search_revenue_job_on_files(spark: SparkSession, source: str, target: st
         path = write_report(report, target, run_date)
     finally:
         hits.unpersist()
-    return read_report(spark, path)
+    return typed_report(read_report(spark, path))
 
 
 def daily_search_revenue_reports(hits: DataFrame, target: str, **scan) -> DataFrame:
