@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 FIRST = "first"
 LAST = "last"
+PRIOR = "prior"
 SUM = "sum"
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
@@ -39,7 +40,8 @@ DEFAULT_MAX_SPLIT_KEYS = 100_000
 
 @dataclass(frozen=True)
 class Running:
-    """One running value: ``kind`` is "first" or "last" (non-NULL values) or "sum"."""
+    """One running value: ``kind`` is "first" or "last" (non-NULL values up to and including
+    the row), "prior" (the last non-NULL value strictly before the row) or "sum"."""
 
     name: str
     kind: str
@@ -63,7 +65,7 @@ def running_values(
     compared NULL-safely: NULL is one key.
     """
     for spec in values:
-        if spec.kind not in (FIRST, LAST, SUM):
+        if spec.kind not in (FIRST, LAST, PRIOR, SUM):
             raise ValueError(f"unknown running kind {spec.kind!r}")
     names = [spec.name for spec in values]
     base = df.select(
@@ -105,9 +107,13 @@ def running_values(
     within = Window.partitionBy("_vkey", "_chunk").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    earlier = Window.partitionBy("_vkey", "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.select(
         *[c for c in tagged.columns if not c.startswith("_val_")],
-        *[_running_expr(spec.kind, F.col(f"_val_{i}"), within).alias(f"_loc_{i}") for i, spec in enumerate(values)],
+        *[
+            _running_expr(spec.kind, F.col(f"_val_{i}"), earlier if spec.kind == PRIOR else within).alias(f"_loc_{i}")
+            for i, spec in enumerate(values)
+        ],
     )
 
     summary = (
@@ -133,7 +139,7 @@ def running_values(
 def _running_expr(kind: str, value: Column, window) -> Column:
     if kind == FIRST:
         return F.first(value, ignorenulls=True).over(window)
-    if kind == LAST:
+    if kind in (LAST, PRIOR):
         return F.last(value, ignorenulls=True).over(window)
     return F.sum(value).over(window)
 
@@ -142,7 +148,7 @@ def _chunk_summary(kind: str, value: Column) -> Column:
     ordered = F.when(value.isNotNull(), F.col("_ord"))
     if kind == FIRST:
         return F.min_by(value, ordered)
-    if kind == LAST:
+    if kind in (LAST, PRIOR):
         return F.max_by(value, ordered)
     return F.sum(value)
 
@@ -150,7 +156,7 @@ def _chunk_summary(kind: str, value: Column) -> Column:
 def _carry_expr(kind: str, value: Column, window) -> Column:
     if kind == FIRST:
         return F.first(value, ignorenulls=True).over(window)
-    if kind == LAST:
+    if kind in (LAST, PRIOR):
         return F.last(value, ignorenulls=True).over(window)
     return F.sum(value).over(window)
 
@@ -158,6 +164,6 @@ def _carry_expr(kind: str, value: Column, window) -> Column:
 def _combine(kind: str, local: Column, carried: Column) -> Column:
     if kind == FIRST:
         return F.coalesce(carried, local)
-    if kind == LAST:
+    if kind in (LAST, PRIOR):
         return F.coalesce(local, carried)
     return F.when(carried.isNull(), local).when(local.isNull(), carried).otherwise(local + carried)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.visitor_scan import FIRST, LAST, SUM, Running, running_values
+from clicktrail.operators.visitor_scan import FIRST, LAST, PRIOR, SUM, Running, running_values
 
 
 def _rows(n_hot=400, n_cold=60, seed=7):
@@ -34,7 +34,12 @@ def test_scan_matches_plain_window(spark, rows_per_chunk):
         ["ip"],
         order,
         F.col("t"),
-        [Running("f", FIRST, F.col("v")), Running("l", LAST, F.col("v")), Running("s", SUM, F.col("w"))],
+        [
+            Running("f", FIRST, F.col("v")),
+            Running("l", LAST, F.col("v")),
+            Running("p", PRIOR, F.col("v")),
+            Running("s", SUM, F.col("w")),
+        ],
         rows_per_chunk=rows_per_chunk,
         max_split_keys=3,
     )
@@ -47,6 +52,7 @@ def test_scan_matches_plain_window(spark, rows_per_chunk):
         "w",
         F.first("v", ignorenulls=True).over(w).alias("f"),
         F.last("v", ignorenulls=True).over(w).alias("l"),
+        F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("p"),
         F.sum("w").over(w).alias("s"),
     )
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
