@@ -7,13 +7,22 @@ before the shuffle, and no id is hot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_hits(hits: DataFrame) -> DataFrame:
-    """One row per hit_id (copies are identical, so any copy serves)."""
-    return hits.dropDuplicates(["hit_id"])
+def distinct_hits(hits: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per hit_id, keeping ``columns`` (all columns by default).
+
+    Copies of a hit are identical rows, so a DISTINCT over the needed columns (hit_id
+    included) keeps exactly one row per hit.  Projecting first keeps the shuffle narrow,
+    and DISTINCT runs as a code-generated hash aggregate, where a first-value aggregate
+    per id would need sort-based aggregation on both sides of the shuffle.
+    """
+    keep = list(dict.fromkeys(["hit_id", *(columns if columns is not None else hits.columns)]))
+    return hits.select(*keep).distinct()
 
 
 def duplicate_hits(hits: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def purchase_hits(hits: DataFrame, purchase_code: int = PURCHASE) -> DataFrame:
 
 def purchase_revenue_amounts(hits: DataFrame) -> DataFrame:
     """Each distinct purchase with its own revenue and item count (nothing carried)."""
-    return distinct_hits(purchase_hits(hits)).select(
+    return distinct_hits(purchase_hits(hits), ["ip", "hit_time_gmt", "product_list"]).select(
         "hit_id",
         "ip",
         "hit_time_gmt",
@@ -52,7 +52,7 @@ def revenue_value_issues(hits: DataFrame) -> DataFrame:
         .when(raw != trimmed, "padded")
     )
     return (
-        distinct_hits(purchase_hits(hits))
+        distinct_hits(purchase_hits(hits), ["product_list"])
         .select("hit_id", raw.alias("raw"), issue.alias("issue"))
         .where(F.col("issue").isNotNull())
     )
@@ -69,7 +69,7 @@ def keyword_decode_issues(hits: DataFrame) -> DataFrame:
         .when(raw.rlike(r"[^\x00-\x7F]"), "raw_non_ascii")
     )
     return (
-        distinct_hits(hits)
+        distinct_hits(hits, ["referrer"])
         .select("hit_id", raw.alias("raw"), keyword.alias("keyword"), issue.alias("issue"))
         .where(F.col("keyword").isNotNull() & F.col("issue").isNotNull())
     )
@@ -79,7 +79,7 @@ def date_time_mismatch(hits: DataFrame) -> DataFrame:
     """Distinct hits whose date_time is missing or differs from the UTC time of hit_time_gmt."""
     utc = utc_wall_time(F.col("hit_time_gmt"))
     return (
-        distinct_hits(hits)
+        distinct_hits(hits, ["hit_time_gmt", "date_time"])
         .select("hit_id", "hit_time_gmt", "date_time", seconds_between(utc, F.col("date_time")).alias("diff_seconds"))
         .where(F.col("date_time").isNull() | (F.col("diff_seconds") != 0))
     )
@@ -88,7 +88,7 @@ def date_time_mismatch(hits: DataFrame) -> DataFrame:
 def event_code_counts(hits: DataFrame) -> DataFrame:
     """Hits and visitors per UTC day and event code (NULL code and NULL ip each one value)."""
     return (
-        distinct_hits(hits)
+        distinct_hits(hits, ["hit_time_gmt", "event_list", "ip"])
         .groupBy(utc_day(F.col("hit_time_gmt")).alias("day"), "event_list")
         .agg(F.count(F.lit(1)).alias("hits"), _visitors())
     )

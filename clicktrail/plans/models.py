@@ -46,7 +46,7 @@ def visitor_day_examples(hits: DataFrame) -> DataFrame:
 
     Features use only hits whose event is not a purchase, and never the revenue slot.
     """
-    distinct = distinct_hits(hits)
+    distinct = distinct_hits(hits, ["ip", "hit_time_gmt", "event_list", "referrer", "product_list", "pagename"])
     day = utc_day(F.col("hit_time_gmt"))
     not_purchase = F.col("event_list").isNull() | (F.col("event_list") != PURCHASE)
 
@@ -118,7 +118,7 @@ def bot_visitor_detection(hits: DataFrame) -> DataFrame:
     ``BURST_HITS_PER_MINUTE`` hits in a minute.  ``proxy``: many distinct user agents and
     at least ``PROXY_MIN_SHARE`` of all hits (many people behind one address).
     """
-    distinct = distinct_hits(hits)
+    distinct = distinct_hits(hits, ["ip", "hit_time_gmt", "user_agent", "event_list"])
     per_minute = (
         distinct.groupBy("ip", F.floor(F.col("hit_time_gmt") / 60).alias("_minute"))
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -168,7 +168,7 @@ def channel_transitions(hits: DataFrame, own_hosts: DataFrame, **scan) -> DataFr
     the visitor purchases at or after its first touch and in null otherwise.
     """
     hosts = broadcast_if_small(own_hosts.select(F.lower(F.col("host")).alias("_own")).distinct())
-    valued = distinct_hits(hits).select(
+    valued = distinct_hits(hits, ["ip", "hit_time_gmt", "event_list", "referrer"]).select(
         "hit_id", "ip", "hit_time_gmt", "event_list", F.lower(referrer_domain(F.col("referrer"))).alias("_domain")
     )
     valued = valued.join(hosts, F.col("_domain") == F.col("_own"), "left").select(

@@ -109,27 +109,25 @@ def external_search_revenue_report(hits: DataFrame, own_hosts: DataFrame, **scan
 def unattributed_purchases(hits: DataFrame, **scan) -> DataFrame:
     """Distinct purchases that no search keyword can be credited for."""
     rows = attributed_purchases(hits, **scan).where(F.col("search_keyword").isNull())
-    return rows.select("hit_id", "ip", "hit_time_gmt", F.col("search_engine_domain").alias("first_domain")).dropDuplicates(
-        ["hit_id"]
-    )
+    return rows.select("hit_id", "ip", "hit_time_gmt", F.col("search_engine_domain").alias("first_domain")).distinct()
 
 
 def carried_revenue_audit(hits: DataFrame, **scan) -> DataFrame:
     """Distinct purchases, flagging those whose reported revenue came from an earlier hit."""
-    rows = attributed_purchases(hits, **scan).dropDuplicates(["hit_id"])
+    rows = attributed_purchases(hits, **scan)
     return rows.select(
         "hit_id",
         F.col("revenue").alias("reported_revenue"),
         own_revenue(F.col("product_list")).alias("own_revenue"),
         (revenue_text(F.col("product_list")).isNull() & F.col("revenue").isNotNull()).alias("carried"),
-    )
+    ).distinct()
 
 
 def report_reconciliation(hits: DataFrame, **scan) -> DataFrame:
     """One row checking the report against the hits: row counts, NULL counts and totals."""
     rows = attributed_purchases(hits, **scan)
     purchases = hits.where(F.col("event_list") == 1)
-    distinct = purchases.dropDuplicates(["hit_id"]).select(own_revenue(F.col("product_list")).alias("own"))
+    distinct = purchases.select("hit_id", "product_list").distinct().select(own_revenue(F.col("product_list")).alias("own"))
     return rows.agg(
         F.count(F.lit(1)).alias("report_rows"),
         F.count_distinct("hit_id").alias("distinct_purchases"),

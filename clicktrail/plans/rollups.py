@@ -37,7 +37,6 @@ def credited_purchases(hits: DataFrame, **scan) -> DataFrame:
     """Distinct purchases with first-touch domain and keyword, reported and own revenue."""
     return (
         attributed_purchases(hits, **scan)
-        .dropDuplicates(["hit_id"])
         .select(
             "hit_id",
             "ip",
@@ -47,6 +46,7 @@ def credited_purchases(hits: DataFrame, **scan) -> DataFrame:
             F.col("revenue").alias("reported_revenue"),
             own_revenue(F.col("product_list")).alias("own_revenue"),
         )
+        .distinct()
     )
 
 
@@ -95,7 +95,8 @@ def keyword_revenue_by_day(hits: DataFrame, **scan) -> DataFrame:
 
 
 def _own_purchases(hits: DataFrame) -> DataFrame:
-    return distinct_hits(hits.where(F.col("event_list") == PURCHASE)).withColumn(
+    needed = ["ip", "hit_time_gmt", "product_list", "geo_country", "geo_region"]
+    return distinct_hits(hits.where(F.col("event_list") == PURCHASE), needed).withColumn(
         "own_revenue", own_revenue(F.col("product_list"))
     )
 
@@ -137,7 +138,7 @@ def hourly_purchases(hits: DataFrame) -> DataFrame:
 def referrer_traffic_by_day(hits: DataFrame) -> DataFrame:
     """Hits, visitors and keyword-carrying hits per UTC day and referrer domain."""
     return (
-        distinct_hits(hits)
+        distinct_hits(hits, ["ip", "hit_time_gmt", "referrer"])
         .select(
             "ip",
             utc_day(F.col("hit_time_gmt")).alias("day"),
@@ -152,7 +153,7 @@ def referrer_traffic_by_day(hits: DataFrame) -> DataFrame:
 def keyword_case_variants(hits: DataFrame) -> DataFrame:
     """Keywords that differ only in case or spacing, grouped under their normal form."""
     per_variant = (
-        distinct_hits(hits)
+        distinct_hits(hits, ["referrer"])
         .select(search_keyword(F.col("referrer")).alias("keyword"))
         .where(F.col("keyword").isNotNull())
         .groupBy("keyword")

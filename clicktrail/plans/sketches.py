@@ -32,7 +32,7 @@ def approx_top_keywords(hits: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
     by the keywords it sees); the top ``k`` is a bounded ordered take.
     """
     counts = (
-        distinct_hits(hits)
+        distinct_hits(hits, ["referrer"])
         .select(F.lower(search_keyword(F.col("referrer"))).alias("keyword"))
         .where(F.col("keyword").isNotNull())
         .groupBy("keyword")
@@ -66,7 +66,7 @@ def approx_revenue_quantiles_by_domain(hits: DataFrame, accuracy: int = QUANTILE
 
 def _visitor_hits(hits: DataFrame) -> DataFrame:
     return (
-        distinct_hits(hits)
+        distinct_hits(hits, ["ip", "event_list"])
         .groupBy("ip")
         .agg(F.count(F.lit(1)).alias("hits"), F.count_if(F.col("event_list") == PURCHASE).alias("purchases"))
     )
@@ -75,14 +75,14 @@ def _visitor_hits(hits: DataFrame) -> DataFrame:
 def heavy_hitter_visitors(hits: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Visitors holding at least ``share`` of all distinct hits, with their hit counts."""
     per_visitor = _visitor_hits(hits)
-    total = distinct_hits(hits).agg(F.count(F.lit(1))).scalar()
+    total = distinct_hits(hits, []).agg(F.count(F.lit(1))).scalar()
     return per_visitor.where(F.col("hits") >= total * F.lit(share)).select("ip", "hits")
 
 
 def hot_visitors(hits: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """Visitor addresses with at least ``share`` of all hits, such as proxies."""
     per_visitor = _visitor_hits(hits)
-    total = distinct_hits(hits).agg(F.count(F.lit(1))).scalar()
+    total = distinct_hits(hits, []).agg(F.count(F.lit(1))).scalar()
     return (
         per_visitor.select("ip", "hits", "purchases", (F.col("hits") / total).alias("share"))
         .where(F.col("share") >= share)
