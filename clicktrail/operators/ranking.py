@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.visitor_scan import SUM, Running, running_values
+from clicktrail.operators.visitor_scan import SUM, Running, log_range, running_values
 
 DEFAULT_SALT_BUCKETS = 64
 
@@ -25,7 +25,7 @@ def rank_descending(df: DataFrame, value: str, name: str = "rank", **scan) -> Da
         counts.withColumn("_all", F.lit(0)),
         ["_all"],
         order,
-        -F.col(value),
+        -log_range(F.col(value)),
         [Running("_through", SUM, F.col("_rows"))],
         **scan,
     ).select(F.struct(F.col(value)).alias("_rank_key"), (F.col("_through") - F.col("_rows") + 1).cast("int").alias(name))

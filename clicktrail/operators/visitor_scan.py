@@ -136,6 +136,16 @@ def running_values(
     return out
 
 
+def log_range(value: Column) -> Column:
+    """A range column for heavy-tailed amounts: sign(x) * log(1 + |x|).
+
+    It keeps the order of ``value`` while spreading equal-width chunks far more evenly
+    over skewed amounts (most purchases small, a few very large) than the raw value.
+    """
+    as_double = value.cast("double")
+    return F.signum(as_double) * F.log1p(F.abs(as_double))
+
+
 def _running_expr(kind: str, value: Column, window) -> Column:
     if kind == FIRST:
         return F.first(value, ignorenulls=True).over(window)

@@ -28,7 +28,7 @@ from clicktrail.operators.attribution import (
     scan_visitors,
 )
 from clicktrail.operators.enrich import attribution_inputs
-from clicktrail.operators.visitor_scan import FIRST, LAST, Running
+from clicktrail.operators.visitor_scan import FIRST, LAST, Running, log_range
 from clicktrail.plans.duckdb_sql import ATTRIBUTED_CTE, HIT_VALUES_CTE, OWN_REVENUE_SQL, VISITOR_WINDOW
 from clicktrail.sources import tables
 
@@ -69,7 +69,7 @@ def order_by_revenue(hits: DataFrame, **scan) -> DataFrame:
         F.col("search_engine_domain"),
         F.col("search_keyword"),
     ]
-    numbered = number_rows(rows, order, -F.col("revenue"), **scan)
+    numbered = number_rows(rows, order, -log_range(F.col("revenue")), **scan)
     return numbered.select(F.col("position").cast("long"), *REPORT_COLUMNS)
 
 

@@ -80,3 +80,23 @@ def test_scan_plan_has_no_python_and_one_window_per_level(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan or "AdaptiveSparkPlan" in plan
+
+
+def test_numbering_and_rank_under_forced_chunking(spark):
+    from clicktrail.operators.attribution import number_rows
+    from clicktrail.operators.ranking import rank_descending
+    from clicktrail.operators.visitor_scan import log_range
+
+    # Heavy-tailed amounts with ties and NULLs, numbered in one chunk and in many.
+    amounts = [None, None, 5, 5, 5, 12, 40, 40, 1000, 250000, -3, 0, 0] * 3
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "id bigint, amount int")
+    order = [F.col("amount").isNull(), -F.col("amount"), F.col("id")]
+    for chunk in (1_000_000, 2):
+        numbered = number_rows(df, order, -log_range(F.col("amount")), rows_per_chunk=chunk)
+        got = [r.id for r in numbered.orderBy("position").collect()]
+        want = [r.id for r in df.orderBy(F.col("amount").desc_nulls_last(), "id").collect()]
+        assert got == want and numbered.agg(F.max("position")).first()[0] == len(amounts)
+        ranked = {r.id: r.rank for r in rank_descending(df, "amount", rows_per_chunk=chunk).collect()}
+        w = Window.orderBy(F.col("amount").desc_nulls_last())
+        expected = {r.id: r.rank for r in df.select("id", F.rank().over(w).alias("rank")).collect()}
+        assert ranked == expected
