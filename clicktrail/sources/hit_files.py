@@ -94,18 +94,17 @@ def parse_hit_lines(lines: DataFrame, line_no_col: str = "line_no") -> DataFrame
     )
     with_reason = parsed.select("*", reason.alias("reason"))
     clean = F.col("_layout").isNull() & F.col("reason").isNull()
-    return with_reason.select(
-        *lines.columns,
+    verdict = F.struct(
         F.coalesce(F.col("_layout"), F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(CORRUPT))).alias(
             "kind"
         ),
-        "reason",
-        *[
-            F.when(clean, checks[name][0]).cast(dtype).alias(name)
-            for name, dtype in HIT_FILE_FIELDS
-        ],
+        F.col("reason").alias("reason"),
+        *[F.when(clean, checks[name][0]).cast(dtype).alias(name) for name, dtype in HIT_FILE_FIELDS],
         F.when(F.col("reason").isNotNull(), F.col("_text")).alias(CORRUPT_COLUMN),
     )
+    # The verdict leaves through a generator: a later filter on ``kind`` cannot be pushed
+    # beneath it, so each line is parsed once instead of once per reference.
+    return with_reason.select(*lines.columns, F.inline(F.array(verdict)))
 
 
 def read_hits(lines: DataFrame) -> DataFrame:
