@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.product import own_revenue, revenue_text
 from clicktrail.functions.strings import blank_to_null
-from clicktrail.functions.timeparts import utc_wall_time
+from clicktrail.functions.timeparts import utc_day, utc_wall_time
 from clicktrail.functions.url import referrer_domain, search_keyword
 from clicktrail.operators.attribution import file_hit_order, first_touch
 from clicktrail.operators.enrich import attribution_inputs
@@ -30,6 +30,7 @@ from clicktrail.sources.hit_files import CLEAN, CORRUPT, parse_hit_lines
 from clicktrail.streaming.landing import landed_lines, run_until_caught_up
 
 DEFAULT_LATENESS = "1 day"
+EARLIEST_DAY = "1970-01-01"
 
 
 def _start(frame, checkpoint: str, output_mode: str, publish):
@@ -42,13 +43,14 @@ def _start(frame, checkpoint: str, output_mode: str, publish):
     )
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch_id=<id>`` of ``path``, replacing only that partition."""
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` under ``path`` partitioned by ``by`` and the batch id, replacing only the
+    partitions this batch writes."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*by, "batch_id")
         .parquet(path)
     )
 
@@ -271,17 +273,48 @@ def current_visitor_state(spark: SparkSession, out_dir: str) -> DataFrame:
 # The revenue report, revised as files land.
 
 
+def _hit_day(hit_time_gmt):
+    """The day chunk of a hit; hits without a time sort first, so they join the earliest chunk."""
+    return F.coalesce(utc_day(hit_time_gmt), F.to_date(F.lit(EARLIEST_DAY)))
+
+
+def visitor_day_summary(clean: DataFrame) -> DataFrame:
+    """Per (visitor, day) of clean hits: the earliest domain and keyword and the latest
+    revenue text, each with its order key, so summaries of several batches merge."""
+    key = _order_key()
+    valued = clean.select(
+        F.struct("ip").alias("_vk"),
+        _hit_day(F.col("hit_time_gmt")).alias("day"),
+        key.alias("_key"),
+        referrer_domain(F.col("referrer")).alias("_d"),
+        search_keyword(F.col("referrer")).alias("_k"),
+        blank_to_null(revenue_text(F.col("product_list"))).alias("_r"),
+    )
+    return valued.groupBy("_vk", "day").agg(
+        F.min(F.when(F.col("_d").isNotNull(), F.col("_key"))).alias("_dk"),
+        F.min_by("_d", F.when(F.col("_d").isNotNull(), F.col("_key"))).alias("first_domain"),
+        F.min(F.when(F.col("_k").isNotNull(), F.col("_key"))).alias("_kk"),
+        F.min_by("_k", F.when(F.col("_k").isNotNull(), F.col("_key"))).alias("first_keyword"),
+        F.max(F.when(F.col("_r").isNotNull(), F.col("_key"))).alias("_rk"),
+        F.max_by("_r", F.when(F.col("_r").isNotNull(), F.col("_key"))).alias("last_revenue"),
+    )
+
+
 def search_revenue_stream(spark: SparkSession, landing: str, out_dir: str) -> DataFrame:
     """Keep every purchase's attribution current as files land.
 
-    Each batch stores its clean hits under ``<out_dir>/hits``, recomputes attribution for
-    the visitors it touched over their stored history (late hits count at their own
-    time), and records the revised purchase rows under ``<out_dir>/revisions``; per-file
-    corrupt counts go to ``<out_dir>/file_counts``.  The current report is the newest
-    revision of every purchase line.
+    Each batch stores its clean hits under ``<out_dir>/hits`` (partitioned by hit day) and
+    per (visitor, day) summaries under ``<out_dir>/day_summaries``.  A late hit can only
+    change purchases at or after its own time, so each touched visitor is recomputed from
+    the earliest day the batch adds to: the stored hits of those days are rescanned, and
+    everything earlier enters as one carried summary row per visitor.  The work per file is
+    bounded by the lateness of its hits, not by the visitor's history.  Revised purchase
+    rows go to ``<out_dir>/revisions`` and per-file counts to ``<out_dir>/file_counts``;
+    the current report is the newest revision of every purchase line.
     """
     lines = landed_lines(spark, landing)
-    hits_path, revisions_path, counts_path = f"{out_dir}/hits", f"{out_dir}/revisions", f"{out_dir}/file_counts"
+    hits_path, summary_path = f"{out_dir}/hits", f"{out_dir}/day_summaries"
+    revisions_path, counts_path = f"{out_dir}/revisions", f"{out_dir}/file_counts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -302,23 +335,46 @@ def search_revenue_stream(spark: SparkSession, landing: str, out_dir: str) -> Da
             batch_id,
         )
         clean = parsed.where(F.col("kind") == CLEAN).select(
-            "file_name", "line_no", "ip", "hit_time_gmt", "event_list", "product_list", "referrer"
+            "file_name", "line_no", "ip", "hit_time_gmt", "event_list", "product_list", "referrer",
+            _hit_day(F.col("hit_time_gmt")).alias("day"),
         )
-        write_batch_partition(clean, hits_path, batch_id)
-        touched = clean.select(F.col("ip").alias("_touched_ip")).distinct()
-        history = (
-            session.read.parquet(hits_path)
+        write_batch_partition(clean, hits_path, batch_id, by=("day",))
+        write_batch_partition(visitor_day_summary(clean), summary_path, batch_id)
+        cuts = clean.groupBy(F.struct("ip").alias("_vk")).agg(F.min("day").alias("_cut"))
+        oldest = cuts.agg(F.min("_cut")).first()[0]
+        if oldest is None:
+            return
+        earlier = (
+            session.read.parquet(summary_path)
             .where(F.col("batch_id") <= batch_id)
-            .drop("batch_id")
-            .join(touched, F.col("ip").eqNullSafe(F.col("_touched_ip")), "left_semi")
+            .join(cuts, "_vk")
+            .where(F.col("day") < F.col("_cut"))
+            .groupBy("_vk")
+            .agg(
+                F.min_by("first_domain", "_dk").alias("_carry_domain"),
+                F.min_by("first_keyword", "_kk").alias("_carry_keyword"),
+                F.max_by("last_revenue", "_rk").alias("_carry_revenue"),
+            )
         )
-        scanned = first_touch(attribution_inputs(history, keep=("file_name", "line_no")), order=file_hit_order())
-        revised = scanned.where(F.col("event_list") == PURCHASE).select(
-            "file_name",
-            "line_no",
-            F.col("first_domain").alias("search_engine_domain"),
-            F.col("first_keyword").alias("search_keyword"),
-            lenient_amount(F.col("latest_revenue")).alias("revenue"),
+        recent = (
+            session.read.parquet(hits_path)
+            .where((F.col("batch_id") <= batch_id) & (F.col("day") >= F.lit(oldest)))
+            .withColumn("_vk", F.struct("ip"))
+            .join(cuts, "_vk")
+            .where(F.col("day") >= F.col("_cut"))
+        )
+        scanned = first_touch(attribution_inputs(recent, keep=("file_name", "line_no")), order=file_hit_order())
+        revised = (
+            scanned.where(F.col("event_list") == PURCHASE)
+            .withColumn("_vk", F.struct("ip"))
+            .join(earlier, "_vk", "left")
+            .select(
+                "file_name",
+                "line_no",
+                F.coalesce(F.col("_carry_domain"), F.col("first_domain")).alias("search_engine_domain"),
+                F.coalesce(F.col("_carry_keyword"), F.col("first_keyword")).alias("search_keyword"),
+                lenient_amount(F.coalesce(F.col("latest_revenue"), F.col("_carry_revenue"))).alias("revenue"),
+            )
         )
         write_batch_partition(revised, revisions_path, batch_id)
 
