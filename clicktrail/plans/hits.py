@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.product import (
-    PLAIN_DECIMAL,
     TWO_DECIMALS,
     item_count,
     own_revenue,

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.functions.product import own_revenue, product_slot
+from clicktrail.functions.product import product_slot
 from clicktrail.functions.timeparts import utc_day
 from clicktrail.functions.url import referrer_domain, search_keyword
 from clicktrail.operators.attribution import scan_visitors
