@@ -7,8 +7,8 @@ report of that date.  Hits from files have no id, so a visitor's same-second hit
 ordered non-purchases first, then by referrer, then by product record (NULLs first); the
 report is therefore the same on every re-run.
 
-Run it with ``spark-submit -m clicktrail.plans.job --source ... --target ...`` or
-``python -m clicktrail.plans.job``.
+Run it with ``spark-submit --py-files clicktrail.zip clicktrail/plans/job.py --source ...
+--target ...`` or locally with ``python -m clicktrail.plans.job``.
 """
 
 from __future__ import annotations
