@@ -52,18 +52,23 @@ def _param(key: str) -> str:
     )
 
 
-HIT_VALUES_CTE = f"""
+def hit_values_cte(source: str = "hits") -> str:
+    """``hit_raw`` and ``hit_values`` over the view ``source``."""
+    return f"""
 hit_raw AS (
   SELECT *,
     nullif(regexp_extract(referrer, '{HOST_PATTERN_RE2}', 1), '') AS domain,
     coalesce({_param('q')}, {_param('p')}) AS raw_keyword,
     nullif(string_split(product_list, ';')[4], '') AS revenue_text
-  FROM hits
+  FROM {source}
 ),
 hit_values AS (
   SELECT *, {decode_sql('raw_keyword')} AS keyword FROM hit_raw
 )"""
 
+
+HIT_VALUES_CTE = hit_values_cte()
+
 # Plain-number readings of product slots (trimmed spaces, optional leading minus).
 OWN_REVENUE_SQL = (
     "CASE WHEN regexp_full_match(trim(string_split(product_list, ';')[4]), '-?[0-9]+(\\.[0-9]+)?') "
@@ -75,10 +80,13 @@ ITEMS_SQL = (
 )
 VISITOR_WINDOW = "PARTITION BY ip ORDER BY hit_time_gmt, hit_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
+
 # Per hit: first-touch domain and keyword and the carried revenue text.
-ATTRIBUTED_CTE = (
-    HIT_VALUES_CTE
-    + f""",
+def attributed_cte(source: str = "hits") -> str:
+    """``hit_values``, ``attributed`` and ``report_rows`` (one row per purchase) over ``source``."""
+    return (
+        hit_values_cte(source)
+        + f""",
 attributed AS (
   SELECT *,
     first_value(domain IGNORE NULLS) OVER ({VISITOR_WINDOW}) AS first_domain,
@@ -93,4 +101,7 @@ report_rows AS (
     TRY_CAST(trim(latest_revenue) AS DECIMAL(18,2)) AS revenue
   FROM attributed WHERE event_list = 1
 )"""
-)
+    )
+
+
+ATTRIBUTED_CTE = attributed_cte()

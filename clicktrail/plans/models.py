@@ -27,6 +27,7 @@ from clicktrail.operators.attribution import scan_visitors
 from clicktrail.operators.dedup import distinct_hits
 from clicktrail.operators.joins import broadcast_if_small
 from clicktrail.operators.visitor_scan import SUM, Running
+from clicktrail.plans.duckdb_sql import attributed_cte
 from clicktrail.schema import CART, CHECKOUT, PRODUCT_VIEW, PURCHASE
 from clicktrail.sources import tables
 
@@ -154,6 +155,21 @@ def bot_visitor_detection(hits: DataFrame) -> DataFrame:
     )
 
 
+def human_search_revenue_report(hits: DataFrame, **scan) -> DataFrame:
+    """The search revenue report over visitors not classified as bots.
+
+    Proxy addresses stay: they carry real people.  The bot list is one row per flagged
+    address; it is broadcast only after its size is checked, otherwise joined by shuffle.
+    """
+    from clicktrail.plans.report import search_revenue_report
+
+    bots = broadcast_if_small(
+        bot_visitor_detection(hits).where(F.col("traffic_class") == "bot").select(F.col("ip").alias("_bot_ip"))
+    )
+    people = hits.join(bots, F.col("ip").eqNullSafe(F.col("_bot_ip")), "left_anti")
+    return search_revenue_report(people, **scan)
+
+
 # ---------------------------------------------------------------------------------------
 # Markov removal-effect attribution.
 
@@ -261,5 +277,39 @@ def bot_visitor_detection_from_tables(spark: SparkSession, folder: str) -> DataF
     return bot_visitor_detection(tables.hits(spark, folder))
 
 
+def human_search_revenue_report_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return human_search_revenue_report(tables.hits(spark, folder))
+
+
 def markov_removal_attribution_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return markov_removal_attribution(tables.hits(spark, folder), tables.own_hosts(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the same results.
+
+BOT_VISITOR_DETECTION_SQL = f"""
+WITH d AS (SELECT DISTINCT hit_id, ip, hit_time_gmt, user_agent, event_list FROM hits),
+minutes AS (SELECT ip, max(n) AS peak FROM (SELECT ip, floor(hit_time_gmt / 60), count(*) AS n FROM d GROUP BY 1, 2)
+            GROUP BY ip),
+v AS (SELECT ip, count(*) AS hits, count(DISTINCT user_agent) AS user_agents,
+             count(*) FILTER (WHERE regexp_matches(user_agent, '{BOT_AGENT_PATTERN}')) AS bot_agent_hits,
+             count(*) FILTER (WHERE event_list = 1) AS purchases
+      FROM d GROUP BY ip)
+SELECT v.ip, hits, user_agents, bot_agent_hits, peak AS peak_hits_per_minute, purchases,
+       hits / (SELECT count(*) FROM d) AS share,
+       CASE WHEN bot_agent_hits * 2 > hits OR peak > {BURST_HITS_PER_MINUTE} THEN 'bot'
+            WHEN user_agents >= {PROXY_MIN_AGENTS} AND hits / (SELECT count(*) FROM d) >= {PROXY_MIN_SHARE} THEN 'proxy'
+            ELSE 'person' END AS traffic_class
+FROM v LEFT JOIN minutes m ON v.ip IS NOT DISTINCT FROM m.ip"""
+
+HUMAN_SEARCH_REVENUE_REPORT_SQL = (
+    "WITH bots AS (SELECT ip FROM ("
+    + BOT_VISITOR_DETECTION_SQL
+    + ") WHERE traffic_class = 'bot'),\n"
+    + "people AS (SELECT * FROM hits h WHERE NOT EXISTS (SELECT 1 FROM bots b WHERE b.ip IS NOT DISTINCT FROM h.ip)),"
+    + attributed_cte("people")
+    + """
+SELECT search_engine_domain, search_keyword, revenue FROM report_rows
+ORDER BY revenue DESC NULLS LAST, search_engine_domain NULLS FIRST, search_keyword NULLS FIRST"""
+)

@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from clicktrail.plans import hits, journeys, report, rollups, sketches, visits
+from clicktrail.plans import hits, journeys, models, report, rollups, sketches, visits
 
 CASES = {
     "search_revenue_report": (report.search_revenue_report_from_tables, report.SEARCH_REVENUE_REPORT_SQL),
@@ -59,6 +59,11 @@ CASES = {
     "heavy_hitter_visitors": (sketches.heavy_hitter_visitors_from_tables, sketches.HEAVY_HITTER_VISITORS_SQL),
     "hot_visitors": (sketches.hot_visitors_from_tables, sketches.HOT_VISITORS_SQL),
     "visit_revenue_report": (visits.visit_revenue_report_from_tables, visits.VISIT_REVENUE_REPORT_SQL),
+    "bot_visitor_detection": (models.bot_visitor_detection_from_tables, models.BOT_VISITOR_DETECTION_SQL),
+    "human_search_revenue_report": (
+        models.human_search_revenue_report_from_tables,
+        models.HUMAN_SEARCH_REVENUE_REPORT_SQL,
+    ),
 }
 
 TABLES = ("hits", "hit_lines", "feed_files", "own_hosts")
