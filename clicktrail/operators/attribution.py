@@ -85,11 +85,17 @@ def first_touch(inputs: DataFrame, **scan) -> DataFrame:
     )
 
 
-def attributed_purchases(hits: DataFrame, purchase_code: int = PURCHASE, **scan) -> DataFrame:
+def attributed_purchases(
+    hits: DataFrame, purchase_code: int = PURCHASE, visitor: Sequence[str] = VISITOR, **scan
+) -> DataFrame:
     """One row per purchase hit (copies included) with first-touch domain and keyword and the
     carried revenue text.  A purchase with a blank amount inherits the visitor's previous
-    amount, so summing ``revenue`` can count an amount twice."""
-    scanned = first_touch(attribution_inputs(hits), **scan)
+    amount, so summing ``revenue`` can count an amount twice.
+
+    ``visitor`` names the columns that identify a visitor (the address by default; adding
+    the user agent separates people behind one proxy address)."""
+    extra = tuple(c for c in visitor if c != "ip")
+    scanned = first_touch(attribution_inputs(hits, keep=("hit_id", *extra)), visitor=visitor, **scan)
     return scanned.where(is_purchase(purchase_code)).select(
         "hit_id",
         "ip",

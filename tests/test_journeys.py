@@ -92,3 +92,15 @@ def test_recent_touches_and_linear_credit(spark):
     # Purchase 3 splits 10 over a, b; purchase 5 splits 30 over a, b, a; purchase 6 has no touch.
     assert credit == {"a": (25.0, 3), "b": (15.0, 2), None: (7.0, 1)}
     assert sum(c for c, _ in credit.values()) == 47.0
+
+
+def test_visitor_key_can_be_widened(spark):
+    from clicktrail.operators.attribution import attributed_purchases
+
+    rows = [(1, 10, "proxy", None, None, G), (2, 20, "proxy", 1, "c;n;1;10;", SHOP)]
+    hits = hit_rows(spark, rows).withColumn(
+        "user_agent", F.when(F.col("hit_id") == 1, F.lit("Agent/A")).otherwise(F.lit("Agent/B"))
+    )
+    by_ip = attributed_purchases(hits).first()
+    by_ip_and_agent = attributed_purchases(hits, visitor=("ip", "user_agent")).first()
+    assert by_ip.search_keyword == "Ipod" and by_ip_and_agent.search_keyword is None
