@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -95,3 +96,38 @@ def test_resent_pairs_are_exact_copies(spark, small_folder):
     assert got == want_members
     for r in pairs:
         assert content[r.file_name] == content[r.copy_of] and r.lines == len(content[r.file_name])
+
+
+def test_daily_reports_write_one_folder_per_day(spark, small_folder, tmp_path):
+    from clicktrail.operators.attribution import attributed_purchases
+
+    hits = tables.hits(spark, small_folder)
+    rows = job.daily_search_revenue_reports(hits, str(tmp_path)).collect()
+    days = sorted({r.day for r in rows})
+    folders = sorted(p.name for p in tmp_path.iterdir())
+    assert folders == [f"{d.isoformat()}_SearchKeywordPerformance.tsv" for d in days]
+    assert len(rows) == attributed_purchases(hits).count()
+    first = read_report(spark, report_path(str(tmp_path), days[0].isoformat())).count()
+    assert first == sum(1 for r in rows if r.day == days[0])
+    # A re-run over the last day's hits only replaces that day's folder.
+    before = {p.name: p.stat().st_mtime_ns for p in tmp_path.iterdir()}
+    last_day = days[-1]
+    start = (last_day - datetime.date(1970, 1, 1)).days * 86400
+    job.daily_search_revenue_reports(hits.where(F.col("hit_time_gmt") >= start), str(tmp_path)).collect()
+    after = {p.name: p.stat().st_mtime_ns for p in tmp_path.iterdir()}
+    changed = {name for name in after if after[name] != before.get(name)}
+    assert changed == {f"{last_day.isoformat()}_SearchKeywordPerformance.tsv"}
+
+
+def test_table_writing_queries_read_back(spark, small_folder, tmp_path):
+    from clicktrail.plans import hits as hit_plans
+
+    hits = tables.hits(spark, small_folder)
+    enriched = hit_plans.write_enriched_hits(hits, str(tmp_path / "enriched"))
+    assert enriched.count() == hits.count()
+    lines, manifest = tables.hit_lines(spark, small_folder), tables.feed_files(spark, small_folder)
+    deduped = ingest.write_delivered_hits_dedup(lines, manifest, str(tmp_path / "delivered"))
+    copies = {r.file_name for r in ingest.resent_file_pairs(lines, manifest).collect()}
+    assert copies and deduped.where(F.col("file_name").isin(list(copies))).count() == 0
+    originals_clean = ingest.clean_hits(lines.where(~F.col("file_name").isin(list(copies)))).count()
+    assert deduped.count() == originals_clean
