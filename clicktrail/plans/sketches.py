@@ -73,16 +73,20 @@ def _visitor_hits(hits: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_visitors(hits: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """Visitors holding at least ``share`` of all distinct hits, with their hit counts."""
+    """Visitors holding at least ``share`` of all distinct hits, with their hit counts.
+
+    The total comes from the same per-visitor aggregate, so Spark reuses its shuffle and
+    the hits are read once.
+    """
     per_visitor = _visitor_hits(hits)
-    total = distinct_hits(hits, []).agg(F.count(F.lit(1))).scalar()
+    total = per_visitor.agg(F.sum("hits")).scalar()
     return per_visitor.where(F.col("hits") >= total * F.lit(share)).select("ip", "hits")
 
 
 def hot_visitors(hits: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """Visitor addresses with at least ``share`` of all hits, such as proxies."""
     per_visitor = _visitor_hits(hits)
-    total = distinct_hits(hits, []).agg(F.count(F.lit(1))).scalar()
+    total = per_visitor.agg(F.sum("hits")).scalar()
     return (
         per_visitor.select("ip", "hits", "purchases", (F.col("hits") / total).alias("share"))
         .where(F.col("share") >= share)
