@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.product import lenient_amount
+from clicktrail.functions.product import lenient_amount, own_revenue
 from clicktrail.operators.enrich import attribution_inputs
 from clicktrail.operators.joins import broadcast_if_small
 from clicktrail.operators.visitor_scan import (
@@ -122,6 +122,7 @@ def last_touch_purchases(hits: DataFrame, **scan) -> DataFrame:
         F.col("touch.d").alias("search_engine_domain"),
         F.col("touch.k").alias("search_keyword"),
         lenient_amount(F.col("latest_revenue")).alias("revenue"),
+        own_revenue(F.col("product_list")).alias("own_revenue"),
     )
 
 

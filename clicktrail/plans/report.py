@@ -98,7 +98,7 @@ def latest_revenue(hits: DataFrame, **scan) -> DataFrame:
 
 def last_touch_revenue_report(hits: DataFrame, **scan) -> DataFrame:
     """Each purchase credited to the latest keyword touch before it, with that hit's domain."""
-    return last_touch_purchases(hits, **scan)
+    return last_touch_purchases(hits, **scan).select("hit_id", *REPORT_COLUMNS)
 
 
 def external_search_revenue_report(hits: DataFrame, own_hosts: DataFrame, **scan) -> DataFrame:

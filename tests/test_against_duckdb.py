@@ -59,6 +59,10 @@ CASES = {
     "heavy_hitter_visitors": (sketches.heavy_hitter_visitors_from_tables, sketches.HEAVY_HITTER_VISITORS_SQL),
     "hot_visitors": (sketches.hot_visitors_from_tables, sketches.HOT_VISITORS_SQL),
     "visit_revenue_report": (visits.visit_revenue_report_from_tables, visits.VISIT_REVENUE_REPORT_SQL),
+    "attribution_model_comparison": (
+        journeys.attribution_model_comparison_from_tables,
+        journeys.ATTRIBUTION_MODEL_COMPARISON_SQL,
+    ),
     "bot_visitor_detection": (models.bot_visitor_detection_from_tables, models.BOT_VISITOR_DETECTION_SQL),
     "human_search_revenue_report": (
         models.human_search_revenue_report_from_tables,
