@@ -193,79 +193,41 @@ def visitor_file_summary(clean: DataFrame) -> DataFrame:
     )
 
 
-def merge_visitor_state(state: DataFrame | None, summary: DataFrame) -> DataFrame:
-    """Upsert batch summaries into the state table (full outer join on the visitor)."""
-    if state is None:
-        return summary
-    s, b = state.alias("s"), summary.alias("b")
-    joined = s.join(b, F.col("s._vk") == F.col("b._vk"), "full_outer")
-
-    def earlier(key: str, value: str, latest: bool = False):
-        take_state = F.col(f"b.{key}").isNull() | (
-            F.col(f"s.{key}").isNotNull()
-            & ((F.col(f"s.{key}") >= F.col(f"b.{key}")) if latest else (F.col(f"s.{key}") <= F.col(f"b.{key}")))
-        )
-        return (
-            F.when(take_state, F.col(f"s.{key}")).otherwise(F.col(f"b.{key}")).alias(key),
-            F.when(take_state, F.col(f"s.{value}")).otherwise(F.col(f"b.{value}")).alias(value),
-        )
-
-    return joined.select(
-        F.coalesce(F.col("s._vk"), F.col("b._vk")).alias("_vk"),
-        F.least(F.col("s.first_seen"), F.col("b.first_seen")).alias("first_seen"),
-        F.greatest(F.col("s.last_seen"), F.col("b.last_seen")).alias("last_seen"),
-        *earlier("_dk", "first_domain"),
-        *earlier("_kk", "first_keyword"),
-        *earlier("_rk", "last_revenue", latest=True),
-        (F.coalesce(F.col("s.hits"), F.lit(0)) + F.coalesce(F.col("b.hits"), F.lit(0))).alias("hits"),
-        (F.coalesce(F.col("s.purchases"), F.lit(0)) + F.coalesce(F.col("b.purchases"), F.lit(0))).alias("purchases"),
-    )
-
-
 def visitor_touch_state_merge(spark: SparkSession, landing: str, out_dir: str) -> DataFrame:
-    """Maintain a per-visitor first-touch table, one upsert per landed file.
-
-    State versions live under ``<out_dir>/state/batch_id=<id>``; ``<out_dir>/applied``
-    records the files each version applied.  A batch starts from the newest version
-    before it, skips files already applied, and replaces its own version if re-executed.
+    """Maintain a per-visitor first-touch table, upserted file by file.
+
+    The state is a streaming aggregation of mergeable per-visitor values (earliest and
+    latest time, earliest domain and keyword and latest revenue with their order keys,
+    counts), kept in Spark's state store: each file updates only the visitors it touches,
+    and a restart resumes from the checkpoint with the next file.  In update mode each
+    batch publishes just the changed visitors under ``<out_dir>/updates/batch_id=<id>``;
+    the current table is the newest update of every visitor.
     """
-    lines = landed_lines(spark, landing)
-    state_path, applied_path = f"{out_dir}/state", f"{out_dir}/applied"
+    clean = parse_hit_lines(landed_lines(spark, landing)).where(F.col("kind") == CLEAN)
+    target = f"{out_dir}/updates"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        applied = _read_or_none(session, applied_path)
-        previous = None
-        if applied is not None:
-            applied = applied.where(F.col("batch_id") < batch_id)
-            batch = batch.join(applied.select("file_name").distinct(), "file_name", "left_anti")
-            last = applied.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                previous = session.read.parquet(state_path).where(F.col("batch_id") == last).drop("batch_id")
-        clean = parse_hit_lines(batch).where(F.col("kind") == CLEAN)
-        merged = merge_visitor_state(previous, visitor_file_summary(clean))
-        write_batch_partition(merged, state_path, batch_id)
-        write_batch_partition(batch.select("file_name").distinct(), applied_path, batch_id)
+        write_batch_partition(batch, target, batch_id)
 
-    run_until_caught_up(_start(lines, f"{out_dir}/_checkpoint", "append", publish))
+    run_until_caught_up(_start(visitor_file_summary(clean), f"{out_dir}/_checkpoint", "update", publish))
     return current_visitor_state(spark, out_dir)
 
 
 def current_visitor_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest state version as (ip, first_seen, last_seen, first_domain, first_keyword,
-    last_revenue, hits, purchases)."""
-    applied = spark.read.parquet(f"{out_dir}/applied")
-    last = applied.agg(F.max("batch_id")).first()[0]
-    state = spark.read.parquet(f"{out_dir}/state").where(F.col("batch_id") == last)
-    return state.select(
+    """The newest update of every visitor as (ip, first_seen, last_seen, first_domain,
+    first_keyword, last_revenue, hits, purchases)."""
+    columns = ("first_seen", "last_seen", "first_domain", "first_keyword", "last_revenue", "hits", "purchases")
+    updates = spark.read.parquet(f"{out_dir}/updates")
+    latest = updates.groupBy("_vk").agg(F.max_by(F.struct(*columns), F.col("batch_id")).alias("_s"))
+    return latest.select(
         F.col("_vk.ip").alias("ip"),
-        "first_seen",
-        "last_seen",
-        "first_domain",
-        "first_keyword",
-        "last_revenue",
-        F.col("hits").cast("long"),
-        F.col("purchases").cast("long"),
+        "_s.first_seen",
+        "_s.last_seen",
+        "_s.first_domain",
+        "_s.first_keyword",
+        "_s.last_revenue",
+        F.col("_s.hits").cast("long").alias("hits"),
+        F.col("_s.purchases").cast("long").alias("purchases"),
     )
 
 
