@@ -10,9 +10,20 @@ FEED_FILES = "feed_files"
 OWN_HOSTS = "own_hosts"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``; column pruning and filters reach the scan.
+
+    With ``spread``, an input that yields fewer splits than the session's default
+    parallelism (a small table stored as one row group) is redistributed round-robin, so
+    CPU-heavy per-row parsing uses every core.  Large inputs already have many splits and
+    are read as they are.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+    return df
 
 
 def hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,8 +32,12 @@ def hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hit_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw delivered hit files, one row per text line: file_name, line_no, line."""
-    return read_table(spark, folder, HIT_LINES)
+    """Raw delivered hit files, one row per text line: file_name, line_no, line.
+
+    Parsing a line (CSV splitting and type checks) costs far more than reading it, so a
+    line table with few splits is spread over all cores.
+    """
+    return read_table(spark, folder, HIT_LINES, spread=True)
 
 
 def feed_files(spark: SparkSession, folder: str) -> DataFrame:
