@@ -15,7 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.product import lenient_amount, own_revenue
+from clicktrail.functions.product import lenient_amount, own_revenue, revenue_text
+from clicktrail.functions.strings import blank_to_null
+from clicktrail.functions.url import referrer_domain, search_keyword
 from clicktrail.operators.enrich import attribution_inputs
 from clicktrail.operators.joins import broadcast_if_small
 from clicktrail.operators.visitor_scan import (
@@ -73,13 +75,16 @@ def scan_visitors(
 
 def first_touch(inputs: DataFrame, **scan) -> DataFrame:
     """Add first_domain, first_keyword (first non-NULL each, independently) and latest_revenue
-    (latest non-NULL revenue text, a forward fill, not a sum) to attribution inputs."""
+    (latest non-NULL revenue text, a forward fill, not a sum) to attribution inputs.
+
+    The values are derived from the raw ``referrer`` and ``product_list`` inside the scan,
+    so each branch of the scan evaluates them only for the rows it needs."""
     return scan_visitors(
         inputs,
         [
-            Running("first_domain", FIRST, F.col("domain")),
-            Running("first_keyword", FIRST, F.col("keyword")),
-            Running("latest_revenue", LAST, F.col("revenue_text")),
+            Running("first_domain", FIRST, referrer_domain(F.col("referrer"))),
+            Running("first_keyword", FIRST, search_keyword(F.col("referrer"))),
+            Running("latest_revenue", LAST, blank_to_null(revenue_text(F.col("product_list")))),
         ],
         **scan,
     )

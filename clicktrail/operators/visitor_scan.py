@@ -73,7 +73,6 @@ def running_values(
         F.struct(*[F.col(c) for c in key_cols]).alias("_vkey"),
         range_col.cast("double").alias("_rng"),
         F.struct(*order_cols).alias("_ord"),
-        *[spec.value.alias(f"_val_{i}") for i, spec in enumerate(values)],
     )
 
     load = base.groupBy("_vkey").agg(
@@ -97,11 +96,13 @@ def running_values(
         .otherwise(F.least(F.floor((F.col("_rng") - F.col("_lo")) / F.col("_width")), F.col("_chunks") - 1))
         .cast("long")
     )
-    tagged = (
-        base.join(F.broadcast(split), base["_vkey"] == split["_split_key"], "left")
-        .withColumn("_chunk", chunk)
-        .withColumn("_is_split", F.col("_split_key").isNotNull())
-        .drop("_split_key", "_lo", "_chunks", "_width")
+    # Values are computed after the split join, so the summary branch evaluates them only
+    # for rows of split visitors.
+    tagged = base.join(F.broadcast(split), base["_vkey"] == split["_split_key"], "left").select(
+        *base.columns,
+        chunk.alias("_chunk"),
+        F.col("_split_key").isNotNull().alias("_is_split"),
+        *[spec.value.alias(f"_val_{i}") for i, spec in enumerate(values)],
     )
 
     within = Window.partitionBy("_vkey", "_chunk").orderBy(*order_cols).rowsBetween(
