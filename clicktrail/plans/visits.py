@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.functions.product import lenient_amount
+from clicktrail.functions.product import TOTAL_TYPE, lenient_amount, own_revenue
 from clicktrail.operators.attribution import landed_hit_order, scan_visitors
 from clicktrail.operators.enrich import attribution_inputs
 from clicktrail.operators.visitor_scan import FIRST, LAST, PRIOR, SUM, Running, running_values
-from clicktrail.plans.duckdb_sql import HIT_VALUES_CTE
+from clicktrail.plans.duckdb_sql import HIT_VALUES_CTE, OWN_REVENUE_SQL
+from clicktrail.plans.rollups import visitors_count
 from clicktrail.schema import PURCHASE
 from clicktrail.sources import tables
 
@@ -61,13 +62,36 @@ def visit_revenue_report(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS,
     )
 
 
+def returning_visitor_revenue(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, **scan) -> DataFrame:
+    """Purchases, purchasing visitors and own revenue on first visits versus returning ones.
+
+    Distinct purchases are classed by their visit number: ``first_visit`` when bought in
+    the visitor's first visit, ``returning`` otherwise.
+    """
+    visits = numbered_visits(attribution_inputs(hits), gap_seconds, **scan)
+    purchases = (
+        visits.where(F.col("event_list") == PURCHASE)
+        .select("hit_id", "ip", "visit_no", own_revenue(F.col("product_list")).alias("own_revenue"))
+        .distinct()
+    )
+    kind = F.when(F.col("visit_no") == 1, F.lit("first_visit")).otherwise(F.lit("returning"))
+    return purchases.groupBy(kind.alias("visit_kind")).agg(
+        F.count(F.lit(1)).alias("purchases"),
+        visitors_count(),
+        F.sum("own_revenue").cast(TOTAL_TYPE).alias("revenue"),
+    )
+
+
 def visit_revenue_report_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return visit_revenue_report(tables.hits(spark, folder))
 
 
-VISIT_REVENUE_REPORT_SQL = (
-    "WITH"
-    + HIT_VALUES_CTE
+def returning_visitor_revenue_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return returning_visitor_revenue(tables.hits(spark, folder))
+
+
+_VISITS_CTE = (
+    HIT_VALUES_CTE
     + """,
 gaps AS (
   SELECT *, CASE WHEN lag(hit_time_gmt) OVER (PARTITION BY ip ORDER BY hit_time_gmt, hit_id) IS NULL
@@ -79,7 +103,13 @@ visits AS (
   SELECT *, sum(starts) OVER (PARTITION BY ip ORDER BY hit_time_gmt, hit_id
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit_no
   FROM gaps
-),
+)"""
+)
+
+VISIT_REVENUE_REPORT_SQL = (
+    "WITH"
+    + _VISITS_CTE
+    + """,
 credited AS (
   SELECT *,
     first_value(domain IGNORE NULLS) OVER w AS first_domain,
@@ -93,3 +123,14 @@ SELECT ip, CAST(visit_no AS BIGINT) AS visit_no, hit_id, first_domain AS search_
        first_keyword AS search_keyword, TRY_CAST(trim(latest_revenue) AS DECIMAL(18,2)) AS revenue
 FROM credited WHERE event_list = 1"""
 )
+
+RETURNING_VISITOR_REVENUE_SQL = (
+    "WITH"
+    + _VISITS_CTE
+    + f""",
+p AS (SELECT DISTINCT hit_id, ip, visit_no, {OWN_REVENUE_SQL} AS own_revenue FROM visits WHERE event_list = 1)
+SELECT CASE WHEN visit_no = 1 THEN 'first_visit' ELSE 'returning' END AS visit_kind, count(*) AS purchases,
+       count(DISTINCT ip) + coalesce(max(CASE WHEN ip IS NULL THEN 1 ELSE 0 END), 0) AS visitors,
+       CAST(sum(own_revenue) AS DECIMAL(28,2)) AS revenue
+FROM p GROUP BY 1"""
+)

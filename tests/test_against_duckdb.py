@@ -59,6 +59,7 @@ CASES = {
     "heavy_hitter_visitors": (sketches.heavy_hitter_visitors_from_tables, sketches.HEAVY_HITTER_VISITORS_SQL),
     "hot_visitors": (sketches.hot_visitors_from_tables, sketches.HOT_VISITORS_SQL),
     "visit_revenue_report": (visits.visit_revenue_report_from_tables, visits.VISIT_REVENUE_REPORT_SQL),
+    "returning_visitor_revenue": (visits.returning_visitor_revenue_from_tables, visits.RETURNING_VISITOR_REVENUE_SQL),
     "attribution_model_comparison": (
         journeys.attribution_model_comparison_from_tables,
         journeys.ATTRIBUTION_MODEL_COMPARISON_SQL,
