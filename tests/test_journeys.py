@@ -104,3 +104,14 @@ def test_visitor_key_can_be_widened(spark):
     by_ip = attributed_purchases(hits).first()
     by_ip_and_agent = attributed_purchases(hits, visitor=("ip", "user_agent")).first()
     assert by_ip.search_keyword == "Ipod" and by_ip_and_agent.search_keyword is None
+
+
+@pytest.mark.parametrize("query", ["report_columns", "order_by_revenue", "last_touch_revenue_report"])
+def test_forced_chunking_changes_nothing_on_real_hits(spark, odd_folder, query):
+    from clicktrail.sources import tables
+
+    hits = tables.hits(spark, odd_folder)
+    build = getattr(report, query)
+    plain = build(hits).collect()
+    chunked = build(hits, rows_per_chunk=25, max_split_keys=50).collect()
+    assert sorted(plain, key=str) == sorted(chunked, key=str)
