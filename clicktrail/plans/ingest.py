@@ -277,3 +277,18 @@ def delivered_hits_dedup_from_tables(spark: SparkSession, folder: str) -> DataFr
 def hit_file_ingest_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all delivered files into a new folder in the work folder."""
     return ingest_hit_files(tables.hit_lines(spark, folder), fresh_output_dir(spark, "hit_file_ingest"))
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statement of the copy detection (whole numbered line lists compared directly).
+
+RESENT_FILE_PAIRS_SQL = """
+WITH f AS (
+  SELECT file_name, count(*) AS lines, list(line_no ORDER BY line_no) AS numbers, list(line ORDER BY line_no) AS content
+  FROM hit_lines GROUP BY file_name),
+m AS (SELECT f.*, ff.landed_at FROM f LEFT JOIN feed_files ff USING (file_name)),
+g AS (
+  SELECT *, first_value(file_name) OVER (PARTITION BY numbers, content
+                                         ORDER BY landed_at IS NULL, landed_at, file_name) AS copy_of
+  FROM m)
+SELECT file_name, copy_of, lines FROM g WHERE file_name <> copy_of"""

@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from clicktrail.plans import hits, journeys, models, report, rollups, sketches, visits
+from clicktrail.plans import hits, ingest, journeys, models, report, rollups, sketches, visits
 
 CASES = {
     "search_revenue_report": (report.search_revenue_report_from_tables, report.SEARCH_REVENUE_REPORT_SQL),
@@ -60,6 +60,7 @@ CASES = {
     "hot_visitors": (sketches.hot_visitors_from_tables, sketches.HOT_VISITORS_SQL),
     "visit_revenue_report": (visits.visit_revenue_report_from_tables, visits.VISIT_REVENUE_REPORT_SQL),
     "returning_visitor_revenue": (visits.returning_visitor_revenue_from_tables, visits.RETURNING_VISITOR_REVENUE_SQL),
+    "resent_file_pairs": (ingest.resent_file_pairs_from_tables, ingest.RESENT_FILE_PAIRS_SQL),
     "attribution_model_comparison": (
         journeys.attribution_model_comparison_from_tables,
         journeys.ATTRIBUTION_MODEL_COMPARISON_SQL,
