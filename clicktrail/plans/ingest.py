@@ -188,13 +188,8 @@ def ingest_hit_files(lines: DataFrame, out_dir: str) -> DataFrame:
     done_path = f"{out_dir}/ingested_files"
     clean_path = f"{out_dir}/clean_hits"
     quarantine_path = f"{out_dir}/quarantine"
-    try:
-        done = spark.read.parquet(done_path).select("file_name")
-        pending = lines.join(done, "file_name", "left_anti")
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-            raise
-        pending = lines
+    done = tables.read_if_present(spark, done_path)
+    pending = lines if done is None else lines.join(done.select("file_name"), "file_name", "left_anti")
     parsed = parse_hit_lines(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 HITS = "hits"
@@ -26,6 +27,20 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return df
 
 
+# Error conditions Spark raises for a table folder that does not exist yet or is empty.
+MISSING_TABLE_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet table written by an earlier run, or None if none was written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() in MISSING_TABLE_CONDITIONS:
+            return None
+        raise
+
+
 def hits(spark: SparkSession, folder: str) -> DataFrame:
     """Landed hit-level data: one row per page request (re-sent hits repeat the row)."""
     return read_table(spark, folder, HITS)

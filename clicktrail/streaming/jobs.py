@@ -27,6 +27,7 @@ from clicktrail.operators.joins import broadcast_if_small
 from clicktrail.functions.product import lenient_amount
 from clicktrail.schema import PURCHASE
 from clicktrail.sources.hit_files import CLEAN, CORRUPT, parse_hit_lines
+from clicktrail.sources.tables import read_if_present
 from clicktrail.streaming.landing import landed_lines, run_until_caught_up
 
 DEFAULT_LATENESS = "1 day"
@@ -55,15 +56,6 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, by: tuple[str
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing) or "UNABLE_TO_INFER" in str(missing):
-            return None
-        raise
-
-
 # ---------------------------------------------------------------------------------------
 # Running keyword counts.
 
@@ -157,7 +149,7 @@ def stream_hourly_revenue(spark: SparkSession, landing: str, out_dir: str, laten
         write_batch_partition(closed, target, batch_id)
 
     run_until_caught_up(_start(hourly, f"{out_dir}/_checkpoint", "append", publish))
-    emitted = _read_or_none(spark, target)
+    emitted = read_if_present(spark, target)
     if emitted is None:
         return spark.createDataFrame([], "hour timestamp_ntz, purchases bigint, revenue decimal(28,2)")
     return emitted.select("hour", "purchases", "revenue")
@@ -346,7 +338,7 @@ def search_revenue_stream(spark: SparkSession, landing: str, out_dir: str) -> Da
 
 def current_stream_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest revision of every purchase line."""
-    revisions = _read_or_none(spark, f"{out_dir}/revisions")
+    revisions = read_if_present(spark, f"{out_dir}/revisions")
     if revisions is None:
         return spark.createDataFrame(
             [], "file_name string, line_no bigint, search_engine_domain string, search_keyword string, revenue decimal(18,2)"
