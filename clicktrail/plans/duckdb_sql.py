@@ -105,3 +105,51 @@ report_rows AS (
 
 
 ATTRIBUTED_CTE = attributed_cte()
+
+
+# Delivered lines parsed like ``sources.hit_files``: a field is a double-quoted run (inner
+# quotes doubled) or a run without tabs; the verdict checks the rules in their order.
+PARSED_LINES_CTE = """
+line_text AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM hit_lines),
+line_split AS (
+  SELECT *, CASE WHEN line_no = 1 THEN 'header' WHEN text = '' THEN 'blank' END AS layout,
+         regexp_extract_all(text || chr(9), '("(?:[^"]|"")*"|[^\\t]*)\\t', 1) AS raw_fields
+  FROM line_text),
+line_fields AS (
+  SELECT *, list_transform(raw_fields, lambda x: nullif(
+           CASE WHEN length(x) >= 2 AND x LIKE '"%' AND x LIKE '%"' THEN replace(x[2:length(x) - 1], '""', '"')
+                ELSE x END, '')) AS fields
+  FROM line_split),
+line_verdict AS (
+  SELECT *,
+    CASE WHEN layout IS NOT NULL THEN NULL
+         WHEN len(fields) <> 12 THEN 'field_count'
+         WHEN fields[1] IS NOT NULL AND NOT (regexp_full_match(fields[1], '[+-]?[0-9]+')
+              AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL) THEN 'hit_time_gmt'
+         WHEN fields[2] IS NOT NULL AND NOT (regexp_full_match(fields[2], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              AND TRY_CAST(fields[2] AS TIMESTAMP) IS NOT NULL) THEN 'date_time'
+         WHEN fields[5] IS NOT NULL AND NOT (regexp_full_match(fields[5], '[+-]?[0-9]+')
+              AND TRY_CAST(fields[5] AS INTEGER) IS NOT NULL) THEN 'event_list'
+    END AS reason
+  FROM line_fields),
+parsed_lines AS (
+  SELECT file_name, line_no, line, text, reason,
+    coalesce(layout, CASE WHEN reason IS NULL THEN 'clean' ELSE 'corrupt' END) AS kind,
+    CASE WHEN layout IS NULL AND reason IS NULL THEN TRY_CAST(fields[1] AS BIGINT) END AS hit_time_gmt,
+    CASE WHEN layout IS NULL AND reason IS NULL THEN TRY_CAST(fields[2] AS TIMESTAMP) END AS date_time,
+    CASE WHEN layout IS NULL AND reason IS NULL THEN fields[3] END AS user_agent,
+    CASE WHEN layout IS NULL AND reason IS NULL THEN fields[4] END AS ip,
+    CASE WHEN layout IS NULL AND reason IS NULL THEN TRY_CAST(fields[5] AS INTEGER) END AS event_list,
+    CASE WHEN layout IS NULL AND reason IS NULL THEN fields[6] END AS geo_city,
+    CASE WHEN layout IS NULL AND reason IS NULL THEN fields[7] END AS geo_region,
+    CASE WHEN layout IS NULL AND reason IS NULL THEN fields[8] END AS geo_country,
+    CASE WHEN layout IS NULL AND reason IS NULL THEN fields[9] END AS pagename,
+    CASE WHEN layout IS NULL AND reason IS NULL THEN fields[10] END AS page_url,
+    CASE WHEN layout IS NULL AND reason IS NULL THEN fields[11] END AS product_list,
+    CASE WHEN layout IS NULL AND reason IS NULL THEN fields[12] END AS referrer
+  FROM line_verdict)"""
+
+HIT_FIELDS_SQL = (
+    "hit_time_gmt, date_time, user_agent, ip, event_list, geo_city, geo_region, geo_country, "
+    "pagename, page_url, product_list, referrer"
+)

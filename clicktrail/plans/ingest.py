@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.timeparts import utc_day
+from clicktrail.plans.duckdb_sql import HIT_FIELDS_SQL, PARSED_LINES_CTE
 from clicktrail.schema import CORRUPT_COLUMN, HIT_FILE_COLUMNS
 from clicktrail.session import fresh_output_dir
 from clicktrail.sources import tables
@@ -287,3 +288,67 @@ g AS (
                                          ORDER BY landed_at IS NULL, landed_at, file_name) AS copy_of
   FROM m)
 SELECT file_name, copy_of, lines FROM g WHERE file_name <> copy_of"""
+
+READ_HITS_SQL = f"""WITH{PARSED_LINES_CTE}
+SELECT {HIT_FIELDS_SQL}, CASE WHEN kind = 'corrupt' THEN text END AS _corrupt_record
+FROM parsed_lines WHERE kind IN ('clean', 'corrupt')"""
+
+CORRUPT_HITS_SQL = f"""WITH{PARSED_LINES_CTE}
+SELECT text AS _corrupt_record FROM parsed_lines WHERE kind = 'corrupt'"""
+
+CLEAN_HITS_SQL = f"""WITH{PARSED_LINES_CTE}
+SELECT {HIT_FIELDS_SQL} FROM parsed_lines WHERE kind = 'clean'"""
+
+CORRUPT_COUNT_SQL = f"""WITH{PARSED_LINES_CTE}
+SELECT count(*) FILTER (WHERE kind = 'corrupt') AS corrupt_rows FROM parsed_lines"""
+
+CLEAN_COUNT_SQL = f"""WITH{PARSED_LINES_CTE}
+SELECT count(*) FILTER (WHERE kind = 'clean') AS clean_rows FROM parsed_lines"""
+
+INGEST_COUNTS_BY_FILE_SQL = f"""WITH{PARSED_LINES_CTE}
+SELECT file_name,
+       count(*) FILTER (WHERE kind = 'header') AS header_rows,
+       count(*) FILTER (WHERE kind = 'blank') AS blank_rows,
+       count(*) FILTER (WHERE kind = 'clean') AS clean_rows,
+       count(*) FILTER (WHERE kind = 'corrupt') AS corrupt_rows,
+       min(hit_time_gmt) AS first_hit, max(hit_time_gmt) AS last_hit
+FROM parsed_lines GROUP BY file_name"""
+
+HIT_FILE_QUARANTINE_SQL = f"""WITH{PARSED_LINES_CTE}
+SELECT file_name, line_no, reason, line AS raw FROM parsed_lines WHERE kind = 'corrupt'"""
+
+MANIFEST_CHECK_SQL = f"""WITH{PARSED_LINES_CTE},
+stats AS (
+  SELECT file_name, count(*) FILTER (WHERE kind IN ('clean', 'corrupt')) AS actual_rows,
+         count(*) FILTER (WHERE kind = 'corrupt') AS corrupt_rows
+  FROM parsed_lines GROUP BY file_name)
+SELECT coalesce(m.file_name, s.file_name) AS file_name, m.declared_rows,
+       coalesce(s.actual_rows, 0) AS actual_rows, coalesce(s.corrupt_rows, 0) AS corrupt_rows,
+       CASE WHEN s.file_name IS NULL THEN 'missing'
+            WHEN m.file_name IS NULL THEN 'unannounced'
+            WHEN m.declared_rows IS NULL THEN 'no_count'
+            WHEN s.actual_rows < m.declared_rows THEN 'short'
+            WHEN s.actual_rows > m.declared_rows THEN 'long'
+            ELSE 'ok' END AS status
+FROM feed_files m FULL OUTER JOIN stats s ON m.file_name = s.file_name"""
+
+LATE_HITS_BY_FILE_SQL = f"""WITH{PARSED_LINES_CTE},
+days AS (
+  SELECT p.file_name, f.feed_date, p.hit_time_gmt,
+         CAST(make_timestamp(p.hit_time_gmt * 1000000) AS DATE) AS day
+  FROM parsed_lines p JOIN feed_files f USING (file_name)
+  WHERE p.kind = 'clean')
+SELECT file_name, feed_date, count(*) AS late_rows, min(hit_time_gmt) AS earliest_late,
+       CAST(max(date_diff('day', day, feed_date)) AS INTEGER) AS max_days_late
+FROM days WHERE day < feed_date GROUP BY file_name, feed_date"""
+
+HIT_FILE_INGEST_SQL = f"""WITH{PARSED_LINES_CTE}
+SELECT file_name, line_no, {HIT_FIELDS_SQL} FROM parsed_lines WHERE kind = 'clean'"""
+
+DELIVERED_HITS_DEDUP_SQL = (
+    "WITH copies AS ("
+    + RESENT_FILE_PAIRS_SQL
+    + f"),{PARSED_LINES_CTE}\n"
+    + f"SELECT file_name, line_no, {HIT_FIELDS_SQL} FROM parsed_lines "
+    + "WHERE kind = 'clean' AND file_name NOT IN (SELECT file_name FROM copies)"
+)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.product import lenient_amount
+from clicktrail.plans.duckdb_sql import PARSED_LINES_CTE, hit_values_cte
 from clicktrail.operators.attribution import file_hit_order, first_touch, report_order
 from clicktrail.operators.enrich import attribution_inputs
 from clicktrail.plans.report import search_revenue_report
@@ -179,3 +180,37 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statement of the job's report over the same delivered lines.
+
+FILE_HIT_WINDOW = (
+    "PARTITION BY ip ORDER BY hit_time_gmt NULLS FIRST, coalesce(event_list = 1, false), "
+    "referrer NULLS FIRST, product_list NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+)
+
+FILE_ATTRIBUTED_CTE = (
+    PARSED_LINES_CTE
+    + """,
+clean_lines AS (SELECT * FROM parsed_lines WHERE kind = 'clean'),"""
+    + hit_values_cte("clean_lines")
+    + f""",
+file_attributed AS (
+  SELECT *,
+    first_value(domain IGNORE NULLS) OVER ({FILE_HIT_WINDOW}) AS first_domain,
+    first_value(keyword IGNORE NULLS) OVER ({FILE_HIT_WINDOW}) AS first_keyword,
+    last_value(revenue_text IGNORE NULLS) OVER ({FILE_HIT_WINDOW}) AS latest_revenue
+  FROM hit_values
+)"""
+)
+
+SEARCH_REVENUE_JOB_SQL = (
+    "WITH"
+    + FILE_ATTRIBUTED_CTE
+    + """
+SELECT first_domain AS search_engine_domain, first_keyword AS search_keyword,
+       TRY_CAST(trim(latest_revenue) AS DECIMAL(18,2)) AS revenue
+FROM file_attributed WHERE event_list = 1
+ORDER BY revenue DESC NULLS LAST, search_engine_domain NULLS FIRST, search_keyword NULLS FIRST"""
+)

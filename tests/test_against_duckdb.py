@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from clicktrail.plans import hits, ingest, journeys, models, report, rollups, sketches, visits
+from clicktrail.plans import hits, ingest, job, journeys, models, report, rollups, sketches, visits
 
 CASES = {
     "search_revenue_report": (report.search_revenue_report_from_tables, report.SEARCH_REVENUE_REPORT_SQL),
@@ -61,6 +61,18 @@ CASES = {
     "visit_revenue_report": (visits.visit_revenue_report_from_tables, visits.VISIT_REVENUE_REPORT_SQL),
     "returning_visitor_revenue": (visits.returning_visitor_revenue_from_tables, visits.RETURNING_VISITOR_REVENUE_SQL),
     "resent_file_pairs": (ingest.resent_file_pairs_from_tables, ingest.RESENT_FILE_PAIRS_SQL),
+    "read_hits": (ingest.read_hits_from_tables, ingest.READ_HITS_SQL),
+    "corrupt_hits": (ingest.corrupt_hits_from_tables, ingest.CORRUPT_HITS_SQL),
+    "clean_hits": (ingest.clean_hits_from_tables, ingest.CLEAN_HITS_SQL),
+    "corrupt_count": (ingest.corrupt_count_from_tables, ingest.CORRUPT_COUNT_SQL),
+    "clean_count": (ingest.clean_count_from_tables, ingest.CLEAN_COUNT_SQL),
+    "ingest_counts_by_file": (ingest.ingest_counts_by_file_from_tables, ingest.INGEST_COUNTS_BY_FILE_SQL),
+    "hit_file_quarantine": (ingest.hit_file_quarantine_from_tables, ingest.HIT_FILE_QUARANTINE_SQL),
+    "manifest_check": (ingest.manifest_check_from_tables, ingest.MANIFEST_CHECK_SQL),
+    "late_hits_by_file": (ingest.late_hits_by_file_from_tables, ingest.LATE_HITS_BY_FILE_SQL),
+    "delivered_hits_dedup": (ingest.delivered_hits_dedup_from_tables, ingest.DELIVERED_HITS_DEDUP_SQL),
+    "hit_file_ingest": (ingest.hit_file_ingest_from_tables, ingest.HIT_FILE_INGEST_SQL),
+    "search_revenue_job": (job.search_revenue_job_from_tables, job.SEARCH_REVENUE_JOB_SQL),
     "attribution_model_comparison": (
         journeys.attribution_model_comparison_from_tables,
         journeys.ATTRIBUTION_MODEL_COMPARISON_SQL,
