@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.product import lenient_amount
-from clicktrail.plans.duckdb_sql import PARSED_LINES_CTE, hit_values_cte
+from clicktrail.plans.duckdb_sql import ATTRIBUTED_CTE, PARSED_LINES_CTE, hit_values_cte
 from clicktrail.operators.attribution import file_hit_order, first_touch, report_order
 from clicktrail.operators.enrich import attribution_inputs
 from clicktrail.plans.report import search_revenue_report
@@ -214,3 +214,18 @@ SELECT first_domain AS search_engine_domain, first_keyword AS search_keyword,
 FROM file_attributed WHERE event_list = 1
 ORDER BY revenue DESC NULLS LAST, search_engine_domain NULLS FIRST, search_keyword NULLS FIRST"""
 )
+
+WRITE_REPORT_SQL = (
+    "WITH"
+    + ATTRIBUTED_CTE
+    + """
+SELECT search_engine_domain, search_keyword, CAST(revenue AS VARCHAR) AS revenue FROM report_rows"""
+)
+
+DAILY_SEARCH_REVENUE_REPORTS_SQL = (
+    "WITH"
+    + ATTRIBUTED_CTE
+    + """
+SELECT CAST(make_timestamp(hit_time_gmt * 1000000) AS DATE) AS day, search_engine_domain, search_keyword, revenue
+FROM report_rows"""
+)

@@ -73,6 +73,8 @@ CASES = {
     "delivered_hits_dedup": (ingest.delivered_hits_dedup_from_tables, ingest.DELIVERED_HITS_DEDUP_SQL),
     "hit_file_ingest": (ingest.hit_file_ingest_from_tables, ingest.HIT_FILE_INGEST_SQL),
     "search_revenue_job": (job.search_revenue_job_from_tables, job.SEARCH_REVENUE_JOB_SQL),
+    "write_report": (job.write_report_from_tables, job.WRITE_REPORT_SQL),
+    "daily_search_revenue_reports": (job.daily_search_revenue_reports_from_tables, job.DAILY_SEARCH_REVENUE_REPORTS_SQL),
     "attribution_model_comparison": (
         journeys.attribution_model_comparison_from_tables,
         journeys.ATTRIBUTION_MODEL_COMPARISON_SQL,
