@@ -127,8 +127,9 @@ def stream_hourly_revenue(spark: SparkSession, landing: str, out_dir: str, laten
     """Purchases and own revenue per UTC hour, each hour emitted once it closes.
 
     The watermark trails the latest hit time seen by ``lateness``; an hour closes when the
-    watermark passes its end, and hits for a closed hour are dropped.  Hours still open
-    when the landed files run out are not emitted yet.
+    watermark passes its end, and hits for a closed hour are dropped.  The watermark moves
+    between batches (one file each), so a file's hits take effect from the next file on.
+    Hours still open when the landed files run out are not emitted yet.
     """
     parsed = parse_hit_lines(landed_lines(spark, landing))
     purchases = parsed.where((F.col("kind") == CLEAN) & (F.col("event_list") == PURCHASE)).select(
