@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Host of a URL: skip an optional scheme (a letter, then letters, digits, "+", "." or "-",
-# then "://") and an optional user part ending in "@"; the host is then the longest run of
-# characters other than "/", "?", "#", ":" and white space.
-HOST_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?(?:[^/?#@\s]*@)?([^/?#:\s]+)"
+# Host of a URL, in three steps that never backtrack into each other: drop an optional
+# scheme (a letter, then letters, digits, "+", "." or "-", then "://"), drop an optional
+# user part ending in "@", then take the longest run of characters other than "/", "?",
+# "#", ":" and white space.
+SCHEME_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*://"
+USER_PATTERN = r"^[^/?#@\s]*@"
+HOST_RUN_PATTERN = r"^([^/?#:\s]*)"
 
 # Query string: the text after the first "?" and before the next "#".  A "#" before any
 # "?" means there is no query.
@@ -27,7 +30,8 @@ STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
 
 def referrer_domain(referrer: Column) -> Column:
     """Host name of a referrer URL, case and subdomains kept; NULL when empty."""
-    return F.nullif(F.regexp_extract(referrer, HOST_PATTERN, 1), F.lit(""))
+    rest = F.regexp_replace(F.regexp_replace(referrer, SCHEME_PATTERN, ""), USER_PATTERN, "")
+    return F.nullif(F.regexp_extract(rest, HOST_RUN_PATTERN, 1), F.lit(""))
 
 
 def query_string(url: Column) -> Column:

@@ -33,7 +33,10 @@ KEYWORD_TOKEN_PATTERN = "|".join(
     ]
 )
 
-HOST_PATTERN_RE2 = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?(?:[^/?#@\s]*@)?([^/?#:\s]+)"
+HOST_SQL = (
+    "nullif(regexp_extract(regexp_replace(regexp_replace(referrer, '^[A-Za-z][A-Za-z0-9+.\\-]*://', ''), "
+    "'^[^/?#@\\s]*@', ''), '^([^/?#:\\s]*)', 1), '')"
+)
 
 
 def decode_sql(raw: str) -> str:
@@ -57,7 +60,7 @@ def hit_values_cte(source: str = "hits") -> str:
     return f"""
 hit_raw AS (
   SELECT *,
-    nullif(regexp_extract(referrer, '{HOST_PATTERN_RE2}', 1), '') AS domain,
+    {HOST_SQL} AS domain,
     coalesce({_param('q')}, {_param('p')}) AS raw_keyword,
     nullif(string_split(product_list, ';')[4], '') AS revenue_text
   FROM {source}
