@@ -69,7 +69,11 @@ def _brute_force(line_no, line):
     if len(fields) != 12:
         return "corrupt", "field_count"
     integer = re.compile(r"[+-]?[0-9]+")
-    if fields[0] and not integer.fullmatch(fields[0]):
+
+    def fits(text, bits):
+        return bool(integer.fullmatch(text)) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+
+    if fields[0] and not fits(fields[0], 64):
         return "corrupt", "hit_time_gmt"
     if fields[1]:
         import datetime
@@ -81,7 +85,7 @@ def _brute_force(line_no, line):
             ok = False
         if not ok:
             return "corrupt", "date_time"
-    if fields[4] and not integer.fullmatch(fields[4]):
+    if fields[4] and not fits(fields[4], 32):
         return "corrupt", "event_list"
     return "clean", None
 

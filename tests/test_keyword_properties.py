@@ -68,3 +68,35 @@ def test_domain_matches_brute_force(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "referrer string")
     got = [r[0] for r in df.select(referrer_domain(F.col("referrer"))).collect()]
     assert got == [_python_domain(v) for v in values]
+
+
+# Made-up field values for delivered lines: valid and damaged typed values, quoted text
+# holding tabs, commas and doubled quotes, and empty fields.
+TIME_VALUES = ["1772328492", "", "1772328492.0", "+5", "-3", "12a", "99999999999999999999"]
+DATE_VALUES = ["2026-03-01 01:02:03", "", "01:02:03", "2026-03-01 01:02:03.5", "2026-02-30 01:02:03", "2026-3-1 1:2:3"]
+EVENT_VALUES = ["", "1", "2", "12", "1,2", "x", "2147483648"]
+TEXT_VALUES = ["", "a", "Agent/1.0", '"A, b"', '"tab\there"', '"say ""hi"""', "é", "a;b;1;;"]
+
+
+@st.composite
+def delivered_lines(draw):
+    fields = [draw(st.sampled_from(TIME_VALUES)), draw(st.sampled_from(DATE_VALUES))]
+    fields += [draw(st.sampled_from(TEXT_VALUES)) for _ in range(2)]
+    fields += [draw(st.sampled_from(EVENT_VALUES))]
+    fields += [draw(st.sampled_from(TEXT_VALUES)) for _ in range(7)]
+    cut = draw(st.sampled_from([12, 12, 12, 11, 13]))
+    fields = fields[:cut] + ["extra"] * (cut - 12)
+    return "\t".join(fields) + draw(st.sampled_from(["", "\r"]))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(delivered_lines(), min_size=1, max_size=60))
+def test_line_verdicts_match_brute_force(spark, lines):
+    from test_hit_files import _brute_force
+
+    from clicktrail.sources.hit_files import parse_hit_lines
+
+    rows = [("f.tsv", i + 2, line) for i, line in enumerate(lines)]
+    parsed = parse_hit_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    got = {r.line_no: (r.kind, r.reason) for r in parsed.collect()}
+    assert got == {n: _brute_force(n, line) for _, n, line in rows}
