@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicktrail.llm.storage import replace_text
 from clicktrail.sources.tables import read_table
 
 DIMENSIONS = 1024
@@ -132,24 +133,19 @@ def train_profiles(labelled: DataFrame, per_language: int = TRAINING_TEXTS) -> P
     return Profiles(languages, _scaled(np.array([sums[x] for x in languages]).reshape(-1, DIMENSIONS)).astype(np.float32))
 
 
-def _predict(batches: Iterator[pa.RecordBatch], profiles: Profiles) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found, scores = [], []
-        for text in batch.column("text").to_pylist():
-            vector = text_vector(text)
-            if vector is None or not profiles.languages:
-                found.append(UNKNOWN)
-                scores.append(0.0)
-                continue
-            cosines = profiles.vectors @ _scaled(vector)
-            best = int(np.argmax(cosines))
-            found.append(profiles.languages[best])
-            scores.append(float(np.clip(cosines[best], 0, 1)))
-        rest = batch.drop_columns(["text"])
-        yield pa.RecordBatch.from_arrays(
-            [*rest.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-            names=[*rest.schema.names, "lang_pred", "score"],
-        )
+def _predict(texts: list[str | None], profiles: Profiles) -> list[pa.Array]:
+    found, scores = [], []
+    for text in texts:
+        vector = text_vector(text)
+        if vector is None or not profiles.languages:
+            found.append(UNKNOWN)
+            scores.append(0.0)
+            continue
+        cosines = profiles.vectors @ _scaled(vector)
+        best = int(np.argmax(cosines))
+        found.append(profiles.languages[best])
+        scores.append(float(np.clip(cosines[best], 0, 1)))
+    return [pa.array(found, pa.string()), pa.array(scores, pa.float64())]
 
 
 def predict_languages(texts: DataFrame, profiles: Profiles) -> DataFrame:
@@ -157,10 +153,8 @@ def predict_languages(texts: DataFrame, profiles: Profiles) -> DataFrame:
 
     Every whole text is read.  A null text, or one without a letter, is ``und`` with score 0.
     """
-    rest = texts.drop("text")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), "lang_pred string, score double"])
     shared = texts.sparkSession.sparkContext.broadcast(profiles)
-    return texts.mapInArrow(lambda batches: _predict(batches, shared.value), schema)
+    return replace_text(texts, lambda found: _predict(found, shared.value), "lang_pred string, score double")
 
 
 def held_out(folds: int, fold: int) -> Column:

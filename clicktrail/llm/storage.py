@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from clicktrail.session import fresh_output_dir
 
@@ -16,3 +20,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_text(texts: DataFrame, measure: Callable[[list[str | None]], list[pa.Array]], added: str) -> DataFrame:
+    """Put what ``measure`` says about each text in place of the column ``text``.
+
+    ``added`` is the schema of the new columns; columns of these names that ``texts`` already
+    has are replaced, all others stay as they are.
+    """
+    new = StructType.fromDDL(added)
+    rest = texts.drop("text", *new.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [*batch.columns[:-1], *measure(batch.column(batch.num_columns - 1).to_pylist())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], *new.names])
+
+    return texts.select(*(rest[c] for c in rest.columns), texts["text"]).mapInArrow(run, StructType(rest.schema.fields + new.fields))
