@@ -37,20 +37,27 @@ def _documents(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarr
         yield first, *shingle_hashes(*word_hashes(run), size)
 
 
-def _bands(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Band values (documents x bands) of the non-empty shingle runs that begin at ``starts``."""
+def _bands(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bands and sketches (one row each) of the non-empty shingle runs that begin at ``starts``.
+
+    A sketch has the last byte of every signature value, then the last four of every band.
+    """
     factors = random_odd(BAND_GROUPS * BAND_VALUES * 2, seed=10)
     weights = random_odd(BAND_VALUES, seed=11)
     out = np.zeros((2 * BAND_GROUPS, len(starts)), dtype=np.uint64)
+    sketch = np.empty((2 * BAND_GROUPS * BAND_VALUES, len(starts)), dtype=np.uint8)
     values = np.empty_like(hashes)
     for group in range(BAND_GROUPS):
         for j in range(BAND_VALUES):
             k = 2 * (group * BAND_VALUES + j)
             np.bitwise_xor(hashes, factors[k], out=values)
             np.multiply(values, factors[k + 1], out=values)
-            out[2 * group] += np.minimum.reduceat(values, starts) * weights[j]
-            out[2 * group + 1] += np.maximum.reduceat(values, starts) * weights[j]
-    return mix(out + np.arange(2 * BAND_GROUPS, dtype=np.uint64)[:, None]).T
+            for end, extreme in enumerate((np.minimum, np.maximum)):
+                found = extreme.reduceat(values, starts)
+                sketch[k + end] = found.astype(np.uint8)
+                out[2 * group + end] += found * weights[j]
+    bands = np.ascontiguousarray(mix(out + np.arange(2 * BAND_GROUPS, dtype=np.uint64)[:, None]).T)
+    return bands, np.hstack([sketch.T, bands.astype("<u4").view(np.uint8)])
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -64,7 +71,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 own = np.unique(hashes[offsets[i] : offsets[i + 1]])
                 sizes[i] = len(own)
                 keys[0, i], keys[1, i] = own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)
-            bands = _bands(hashes, offsets[full]) if len(full) else np.zeros((0, 2 * BAND_GROUPS), dtype=np.uint64)
+            bands, sketches = _bands(hashes, offsets[full]) if len(full) else (np.empty((0, 0), np.uint64), ())
+            own_sketch = dict(zip(full.tolist(), map(bytes, sketches), strict=True))
             lengths = np.zeros(count + 1, dtype=np.int32)
             lengths[full + 1] = 2 * BAND_GROUPS
             yield pa.RecordBatch.from_arrays(
@@ -74,8 +82,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                     pa.array(keys[0].view(np.int64)),
                     pa.array(keys[1].view(np.int64)),
                     pa.ListArray.from_arrays(np.cumsum(lengths, dtype=np.int32), bands.ravel().view(np.int64)),
+                    pa.array([own_sketch.get(i) for i in range(count)], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "key_a", "key_b", "bands"],
+                names=["doc_id", "n_shingles", "key_a", "key_b", "bands", "sketch"],
             )
 
 
@@ -107,6 +116,25 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     )
 
 
+def _plausible_in_cell(cell: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Members of a cell that may have a link to another component, judged by their sketches.
+
+    A linked pair falls six standard deviations below its expected agreement once in 10^9.
+    A pair that shares several bands counts only in the bucket of the first one.
+    """
+    share, values = percent / 100, 2 * BAND_GROUPS * BAND_VALUES
+    both = np.frombuffer(b"".join(cell["sketch"]), dtype=np.uint8).reshape(len(cell), -1)
+    sketches, bands = both[:, :values], np.ascontiguousarray(both[:, values:]).view("<u4")
+    band = cell["band"].iloc[0]
+    least = values * share - 6 * (values * share * (1 - share)) ** 0.5
+    labels = np.unique(cell["component"], return_inverse=True)[1]
+    kept = np.zeros(len(cell), dtype=bool)
+    for i in range(len(cell)):
+        near = ((sketches == sketches[i]).sum(axis=1) >= least) & (labels != labels[i])
+        kept[i] = (np.argmax(bands[near] == bands[i], axis=1) == band).any()
+    return cell.loc[kept, ["bucket", "i", "j", "node", "component"]]
+
+
 def _links_in_cell(cell: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between different components within one cell, as few as connect them.
 
@@ -147,25 +175,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     have a null component and are kept.  Other columns are not read.
 
     Documents with equal sets are represented by the one with the smallest id, so copies
-    are never compared.  In a bucket of candidates each document is first compared with one
-    leader; only buckets that still hold several components are compared member by member,
-    in cells of bounded size that return no more links than connect them.
+    are never compared.  Each document is first compared with the bucket leader with which it
+    shares most bands; only buckets that still hold several components are compared member by member,
+    in cells of bounded size, first by short sketches and then by full sets; a cell returns no
+    more links than connect its members.
     """
     texts = docs.select("doc_id", "text")
-    schema = "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, bands array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, bands array<bigint>, sketch binary"
     signatures = stored(texts.mapInArrow(partial(_signatures, size=shingle_words), schema), "signatures")
     alike = signatures.where("n_shingles > 0 and doc_id is not null").groupBy("key_a", "key_b", "n_shingles")
     classes = stored(alike.agg(F.min("doc_id").alias("node")), "classes")
 
     members = (
         signatures.join(classes.select(F.col("node").alias("doc_id"), "key_a", "key_b"), ["doc_id", "key_a", "key_b"])
-        .select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
+        .select(F.posexplode("bands").alias("band", "bucket"), F.col("doc_id").alias("node"))
     )
-    buckets = members.groupBy("bucket").agg(
+    buckets = members.groupBy("band", "bucket").agg(
         F.count("*").alias("n"), F.min("node").alias("leader"), F.bit_xor(F.xxhash64("node")).alias("print")
     )
-    different = buckets.where("n > 1").groupBy("print", "n", "leader").agg(F.min("bucket").alias("bucket"))
-    groups = stored(members.join(different.drop("print"), "bucket"), "buckets")
+    different = buckets.where("n > 1").groupBy("print", "n", "leader").agg(
+        F.min(F.struct("band", "bucket")).alias("first"), F.count("*").alias("alike")
+    )
+    groups = stored(members.join(different.select("n", "leader", "alike", "first.*"), ["band", "bucket"]), "buckets")
 
     candidates = groups.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(
@@ -174,7 +205,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         ),
         "shingle_sets",
     )
-    pairs = groups.where("node <> leader").groupBy(F.col("node").alias("u")).agg(F.min("leader").alias("v"))
+    shared = groups.where("node <> leader").groupBy("node", "leader").agg(F.sum("alike").alias("bands"))
+    closest = shared.groupBy("node").agg(F.max_by("leader", F.struct("bands", -F.col("leader"))).alias("v"))
+    pairs = closest.withColumnRenamed("node", "u")
     first = stored(connected_components(_similar_pairs(pairs, sets, percent)), "components")
 
     labelled = groups.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -186,14 +219,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .withColumn("cells", cells)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
-        .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component")
-        .join(sets, "node")
+        .select("band", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component")
+        .join(signatures.select(F.col("doc_id").alias("node"), "sketch"), "node")
     )
 
+    def plausible(cell: pd.DataFrame) -> pd.DataFrame:
+        return _plausible_in_cell(cell, percent)
+
     def links(cell: pd.DataFrame) -> pd.DataFrame:
         return _links_in_cell(cell, percent)
 
-    more = rest.groupBy("bucket", "i", "j").applyInPandas(links, "u bigint, v bigint")
+    near = rest.groupBy("bucket", "i", "j").applyInPandas(
+        plausible, "bucket bigint, i int, j int, node bigint, component bigint"
+    )
+    more = stored(near, "open_cells").join(sets, "node").groupBy("bucket", "i", "j").applyInPandas(links, "u bigint, v bigint")
     hung = first.select(F.col("node").alias("u"), F.col("component").alias("v"))
     final = connected_components(hung.unionAll(more))
 
@@ -202,7 +241,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id"))
     return (
-        signatures.drop("bands")
+        signatures.drop("bands", "sketch")
         .join(known, ["key_a", "key_b", "n_shingles"], "left")
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
