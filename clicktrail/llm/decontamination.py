@@ -45,6 +45,7 @@ class ItemIndex:
         self.sets = [own[i] for i in kept]
         self.multipliers = random_odd(HASHES, seed=9)
         self.partitions: dict[int, tuple[np.ndarray, list[np.ndarray]]] = {}
+        self.endings: dict[int, np.ndarray] = {}
         blocks = np.array([max(0, int(np.ceil(np.log2(len(s) / BLOCK)))) for s in self.sets], dtype=int)
         for level in np.unique(blocks):
             members = np.flatnonzero(blocks == level)
@@ -52,6 +53,10 @@ class ItemIndex:
             starts = np.cumsum([0, *(len(self.sets[i]) for i in members)])[:-1]
             minima = [np.minimum.reduceat(joined * m, starts) for m in self.multipliers]
             self.partitions[int(level)] = members, minima
+            # Which last 16 bits occur: most minima of documents are told apart by these.
+            self.endings[int(level)] = np.zeros((HASHES, 2**16), dtype=bool)
+            for k, own_minima in enumerate(minima):
+                self.endings[int(level)][k, own_minima.astype(np.uint16)] = True
 
     def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
         """Pairs (text, item) that agree in a minimum of some window."""
@@ -63,18 +68,24 @@ class ItemIndex:
         found: set[tuple[int, int]] = set()
         if not len(starts) or not self.partitions:
             return found
+        # Blocks of twice the length join neighbours of one text, again and again.
+        levels = [(np.arange(len(starts)), text_of)]
+        for _ in range(max(self.partitions)):
+            texts = levels[-1][1]
+            heads = np.flatnonzero((np.arange(len(texts)) - np.searchsorted(texts, texts)) % 2 == 0)
+            levels.append((heads, texts[heads]))
+        values = np.empty_like(hashes)
         for k, multiplier in enumerate(self.multipliers):
-            level, minima, texts = 0, np.minimum.reduceat(hashes * multiplier, starts), text_of
-            for wanted in range(max(self.partitions) + 1):
-                if wanted:  # blocks of twice the length: join neighbours of one text
-                    position = np.arange(len(texts)) - np.searchsorted(texts, texts)
-                    heads = np.flatnonzero(position % 2 == 0)
-                    minima, texts = np.minimum.reduceat(minima, heads), texts[heads]
-                if wanted in self.partitions:
-                    members, own = self.partitions[wanted]
+            np.multiply(hashes, multiplier, out=values)
+            minima = np.minimum.reduceat(values, starts)
+            for level, (heads, texts) in enumerate(levels):
+                if level:
+                    minima = np.minimum.reduceat(minima, heads)
+                if level in self.partitions:
                     # A window is two neighbouring blocks; its minimum is that of one of them.
-                    hits = np.flatnonzero(np.isin(minima, own[k]))
-                    for i in hits:
+                    members, own = self.partitions[level]
+                    possible = np.flatnonzero(self.endings[level][k][minima.astype(np.uint16)])
+                    for i in possible[np.isin(minima[possible], own[k])]:
                         found.update((int(texts[i]), int(m)) for m in members[own[k] == minima[i]])
         return found
 
