@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from itertools import chain
 
@@ -10,7 +11,15 @@ from tokenizers import Tokenizer
 
 # Words kept with their ids by one Python worker, in characters.
 REMEMBERED = 12_000_000
-_NOT_WHITE_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")  # str.split() takes these for white space
+# str.split() takes the first four for white space; the last begins special tokens.
+_WHOLE = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
+# Tokens never reach from a letter to a mark such as a full stop, nor do they know case.
+_MARK = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@])")
+
+
+def _words(text: str) -> list[str]:
+    """Parts of a text that are encoded alone, with A-Z in lower case to have fewer of them."""
+    return _MARK.sub(b" ", text.encode("utf-8", "surrogatepass").lower()).decode("utf-8", "surrogatepass").split()
 
 
 class WordTokenizer:
@@ -36,21 +45,22 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, without special tokens, as unsigned 32-bit numbers."""
-        split = [[] if any(c in t for c in _NOT_WHITE_SPACE) else t.split() for t in texts]
+        split = [[] if any(c in t for c in _WHOLE) else _words(t) for t in texts]
         new = set(chain.from_iterable(split)).difference(self.known)
-        self.size += sum(map(len, new))
-        if self.size > REMEMBERED:
-            self.known.clear()
-            new = set(chain.from_iterable(split))
-            self.size = sum(map(len, new))
         self._learn(list(new))
         known = self.known.__getitem__
-        return [
+        found = [
             np.frombuffer(b"".join(map(known, words)), dtype="<u4")
             if words or not text
             else np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
             for words, text in zip(split, texts, strict=True)
         ]
+        self.size += sum(map(len, new))
+        if self.size > REMEMBERED:  # frequent words came early; forget the latest
+            for word in new:
+                self.size -= len(word)
+                del self.known[word]
+        return found
 
 
 word_tokenizer = cache(WordTokenizer)
