@@ -27,7 +27,7 @@ from clicktrail.sources.tables import read_table
 BAND_VALUES = 5
 BAND_GROUPS = 18
 # Members of a bucket are compared with each other in cells of about this many documents.
-CELL_SIZE = 256
+CELL_SIZE = 1024
 
 
 def _documents(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -198,7 +198,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     groups = stored(members.join(different.select("n", "leader", "alike", "first.*"), ["band", "bucket"]), "buckets")
 
-    candidates = groups.select(F.col("node").alias("doc_id")).distinct()
+    # Candidates grow with the documents, so they are never broadcast.
+    candidates = groups.select(F.col("node").alias("doc_id")).distinct().hint("merge")
     sets = stored(
         texts.join(candidates, "doc_id", "left_semi").mapInArrow(
             partial(_shingle_sets, size=shingle_words), "node bigint, shingles array<bigint>"

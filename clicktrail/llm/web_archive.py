@@ -102,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     large = pages.where(F.octet_length("html") >= LEAST_REVISIT_BYTES)
     repeated = large.groupBy("key").agg(F.max("page_id").alias("last"), F.count("*").alias("n")).where("n > 1")
     target = F.when(~F.col("page_id").eqNullSafe(F.col("last")), F.col("last"))
-    typed = pages.join(repeated, "key", "left").select("page_id", "url", "html", target.alias("target"))
+    typed = pages.join(repeated.hint("shuffle_hash"), "key", "left").select("page_id", "url", "html", target.alias("target"))
     return stored(typed.mapInArrow(lambda batches: _write(batches, folder), INDEX), "warc_index")
 
 
