@@ -21,7 +21,6 @@ from clicktrail.functions.url import referrer_domain, search_keyword
 from clicktrail.operators.enrich import attribution_inputs
 from clicktrail.operators.joins import broadcast_if_small
 from clicktrail.operators.visitor_scan import (
-    DEFAULT_MAX_SPLIT_KEYS,
     DEFAULT_ROWS_PER_CHUNK,
     FIRST,
     LAST,
@@ -59,7 +58,6 @@ def scan_visitors(
     order: Sequence[Column] | None = None,
     visitor: Sequence[str] = VISITOR,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
 ) -> DataFrame:
     """``running_values`` over visitors, ordered by ``order`` (landed-hit order by default)."""
     return running_values(
@@ -69,7 +67,7 @@ def scan_visitors(
         F.col("hit_time_gmt"),
         values,
         rows_per_chunk=rows_per_chunk,
-        max_split_keys=max_split_keys,
+        null_range_first=True,
     )
 
 

@@ -8,8 +8,8 @@ a proxy address can hold a large share of all traffic.
 ``running_values`` computes the same values as a two-level prefix scan:
 
 1. A partial aggregate counts rows per visitor.  Visitors with more than
-   ``rows_per_chunk`` rows (at most ``max_split_keys`` of them, the largest first, so the
-   broadcast table has a fixed bound) get their range column (usually time) cut into
+   ``rows_per_chunk`` rows (there can be no more of them than all rows divided by that
+   number, so their table is small) get their range column (usually time) cut into
    equal-width chunks of about ``rows_per_chunk`` rows each; every other visitor is one
    chunk.
 2. A window partitioned by (visitor, chunk) gives each row the value within its chunk.
@@ -35,7 +35,6 @@ PRIOR = "prior"
 SUM = "sum"
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
-DEFAULT_MAX_SPLIT_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -55,13 +54,14 @@ def running_values(
     range_col: Column,
     values: Sequence[Running],
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
+    null_range_first: bool = False,
 ) -> DataFrame:
     """Add one column per ``Running`` spec, computed over rows of the same key up to this row.
 
     ``order_cols`` are ascending (NULLs first) and give the order within a key;
     ``range_col`` is numeric and must not decrease along that order (typically the first
-    order column).  Rows whose range value is NULL must come last in the order.  Keys are
+    order column).  Rows whose range value is NULL come last in the order, or first
+    with ``null_range_first``.  Keys are
     compared NULL-safely: NULL is one key.
     """
     for spec in values:
@@ -80,8 +80,6 @@ def running_values(
     )
     split = (
         load.where(F.col("_n") > F.lit(rows_per_chunk))
-        .orderBy(F.desc("_n"))
-        .limit(max_split_keys)
         .select(
             F.col("_vkey").alias("_split_key"),
             "_lo",
@@ -91,7 +89,7 @@ def running_values(
     )
     chunk = (
         F.when(F.col("_split_key").isNull(), F.lit(0))
-        .when(F.col("_rng").isNull(), F.col("_chunks"))
+        .when(F.col("_rng").isNull(), F.lit(-1) if null_range_first else F.col("_chunks"))
         .when(F.col("_width") <= 0, F.lit(0))
         .otherwise(F.least(F.floor((F.col("_rng") - F.col("_lo")) / F.col("_width")), F.col("_chunks") - 1))
         .cast("long")

@@ -216,7 +216,9 @@ def ingest_hit_files(lines: DataFrame, out_dir: str) -> DataFrame:
         counts.write.mode("append").parquet(done_path)
     finally:
         parsed.unpersist()
-    return spark.read.option("basePath", clean_path).parquet(clean_path).select("file_name", "line_no", *HIT_FILE_COLUMNS)
+    # With a schema of its own, a file named 0007 does not come back as the number 7.
+    schema = parsed.select("line_no", *HIT_FILE_COLUMNS, "file_name").schema
+    return spark.read.schema(schema).parquet(clean_path).select("file_name", "line_no", *HIT_FILE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------

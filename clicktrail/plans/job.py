@@ -159,7 +159,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--target", required=True, help="folder for the dated report")
     parser.add_argument("--run-date", default=_today(), help="report date, YYYY-MM-DD (default: today)")
     parser.add_argument("--source-format", choices=("tsv", "lines"), default="tsv")
-    parser.add_argument("--app-name", default="search_revenue_job")
+    parser.add_argument("--app_name", "--app-name", default="search_revenue_job")
     return parser.parse_args(argv)
 
 

@@ -71,8 +71,12 @@ def write_report_set(
 
     Each table goes to ``<target>/<run_date>_<title>/<name>/`` (tab-separated, header,
     columns in order).  Returns one row per table: its name, written row count and path.
+
+    An earlier deliverable of the same date and title is replaced as a whole: the list of
+    tables, a small file in the dated folder, overwrites that folder first.
     """
     base = f"{target.rstrip('/')}/{run_date}_{title}"
+    write_tsv(spark.createDataFrame([(name,) for name in named], "table_name string"), base, single_file=True)
     written = []
     for name, df in named.items():
         path = write_tsv(df, f"{base}/{name}")

@@ -113,5 +113,5 @@ def test_forced_chunking_changes_nothing_on_real_hits(spark, odd_folder, query):
     hits = tables.hits(spark, odd_folder)
     build = getattr(report, query)
     plain = build(hits).collect()
-    chunked = build(hits, rows_per_chunk=25, max_split_keys=50).collect()
+    chunked = build(hits, rows_per_chunk=25).collect()
     assert sorted(plain, key=str) == sorted(chunked, key=str)

@@ -131,3 +131,17 @@ def test_table_writing_queries_read_back(spark, small_folder, tmp_path):
     assert copies and deduped.where(F.col("file_name").isin(list(copies))).count() == 0
     originals_clean = ingest.clean_hits(lines.where(~F.col("file_name").isin(list(copies)))).count()
     assert deduped.count() == originals_clean
+
+
+def test_report_set_is_replaced_as_a_whole(spark, tmp_path):
+    table = spark.range(3)
+    write_report_set(spark, {"one": table, "two": table}, str(tmp_path), "2026-03-05", "weekly")
+    written = write_report_set(spark, {"one": table}, str(tmp_path), "2026-03-05", "weekly").collect()
+    assert [tuple(r)[:2] for r in written] == [("one", 3)]
+    assert [p.name for p in (tmp_path / "2026-03-05_weekly").iterdir() if p.is_dir()] == ["one"]
+
+
+def test_ingest_keeps_names_that_look_like_numbers(spark, small_folder, tmp_path):
+    lines = tables.hit_lines(spark, small_folder)
+    one = lines.where(F.col("file_name") == lines.agg(F.min("file_name")).first()[0]).withColumn("file_name", F.lit("0007"))
+    assert {r.file_name for r in ingest.ingest_hit_files(one, str(tmp_path)).collect()} == {"0007"}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clicktrail.operators.attribution import file_hit_order, first_touch
 from clicktrail.operators.visitor_scan import FIRST, LAST, PRIOR, SUM, Running, running_values
 
 
@@ -41,7 +42,6 @@ def test_scan_matches_plain_window(spark, rows_per_chunk):
             Running("s", SUM, F.col("w")),
         ],
         rows_per_chunk=rows_per_chunk,
-        max_split_keys=3,
     )
     w = Window.partitionBy("ip").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.select(
@@ -100,3 +100,11 @@ def test_numbering_and_rank_under_forced_chunking(spark):
         w = Window.orderBy(F.col("amount").desc_nulls_last())
         expected = {r.id: r.rank for r in df.select("id", F.rank().over(w).alias("rank")).collect()}
         assert ranked == expected
+
+
+@pytest.mark.parametrize("rows_per_chunk", [1, 7, 1_000_000])
+def test_hits_without_a_time_come_first_however_visitors_are_split(spark, rows_per_chunk):
+    rows = [(None, "early", "https://first.example/?q=a")] + [(t, str(t), f"https://s{t}.example/?q=k{t}") for t in (5, 5, 9, 60, 61)]
+    hits = spark.createDataFrame([(t, "v", 2, p, r) for t, p, r in rows], "hit_time_gmt long, ip string, event_list int, product_list string, referrer string")
+    found = first_touch(hits, order=file_hit_order(), rows_per_chunk=rows_per_chunk).select("first_domain", "first_keyword").distinct()
+    assert [tuple(r) for r in found.collect()] == [("first.example", "a")]
