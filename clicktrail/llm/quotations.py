@@ -27,13 +27,15 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     Returns ``message_id``; ``own_text`` without quoted lines; ``levels``, the deepest quote
     level; and hashes: ``whole_print`` of the full text, ``own_print`` of the own words,
     ``quote_print`` of all quoted lines with one level removed, which is the full text of the
-    message answered, and ``passage_print`` of the lines quoted at the first level only.
+    message answered, and ``passage_print`` and ``inner_print`` of the lines quoted at exactly
+    the first and the second level.
     """
     lines = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
     marks = F.transform("lines", lambda x: F.length(F.regexp_replace(F.regexp_extract(x, r"^[\s>]*", 0), r"\s", "")))
     own = F.filter("lines", lambda x: ~F.rlike(x, F.lit(_QUOTED)))
     quoted = F.transform(F.filter("lines", lambda x: F.rlike(x, F.lit(_QUOTED))), lambda x: F.regexp_replace(x, _QUOTED, ""))
     passage = F.filter("quoted", lambda x: ~F.rlike(x, F.lit(_QUOTED)))
+    inner = F.filter("quoted", lambda x: F.rlike(x, F.lit(_QUOTED)) & ~F.rlike(x, F.lit(_QUOTED + r"\s*>")))
     return (
         messages.select("message_id", lines.alias("lines"))
         .select("message_id", "lines", own.alias("own"), quoted.alias("quoted"), F.array_max(marks).alias("levels"))
@@ -45,20 +47,24 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
             _print(F.col("own")).alias("own_print"),
             _print(F.col("quoted")).alias("quote_print"),
             _print(passage).alias("passage_print"),
+            _print(F.transform(inner, lambda x: F.regexp_replace(x, _QUOTED, ""))).alias("inner_print"),
         )
     )
 
 
-def _first_with(parsed: DataFrame, name: str, found: str) -> DataFrame:
+def _first_with(parsed: DataFrame, key: Column, name: str, found: str) -> DataFrame:
     """One message for each hash: the smallest id, however many messages say the same."""
-    return parsed.where(f"{name} is not null and message_id is not null").groupBy(F.col(name).alias("key")).agg(F.min("message_id").alias(found))
+    keyed = parsed.where("message_id is not null").select(key.alias(name), "message_id")
+    return keyed.where(F.col(name).isNotNull()).groupBy(name).agg(F.min("message_id").alias(found))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Order messages (``message_id``, ``text``) into conversations by what they quote.
 
-    A message answers the one whose full text it quotes, else the one whose own words are its
-    first-level passage; of several that say the same, the one with the smallest id.  A
+    A message answers the one whose full text it quotes; else, as deep quotes are often cut,
+    the one whose own words and first-level passage are its first two levels; else the one
+    whose own words are its first level.  Of several that say the same it is the one with the
+    smallest id.  A
     message whose quote is unknown begins a conversation, as does one without a quote, and
     one that would answer itself.  An answer's id must be larger than its original's.
 
@@ -66,30 +72,31 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     between the two), ``message_id``, ``reply_to`` and ``text`` without quotes.  A null text
     becomes an empty one; a message without an id is a conversation of its own.
     """
-    parsed = stored(parse_quotes(messages), "parsed_messages")
-    exact, partial = _first_with(parsed, "whole_print", "exact"), _first_with(parsed, "own_print", "partial")
-    earlier = lambda name: F.when(F.col(name) < F.col("message_id"), F.col(name))
+    # A pair of levels is null, and so matches nothing, unless both are there.
+    parsed = parse_quotes(messages).withColumn("pair_print", F.sha2(F.concat("passage_print", "inner_print"), 256))
+    parsed = stored(parsed, "parsed_messages")
+    exact = _first_with(parsed, F.col("whole_print"), "quote_print", "exact")
+    paired = _first_with(parsed, F.sha2(F.concat("own_print", "passage_print"), 256), "pair_print", "paired")
+    partial = _first_with(parsed, F.col("own_print"), "passage_print", "partial")
+    earlier = (F.when(F.col(name) < F.col("message_id"), F.col(name)) for name in ("exact", "paired", "partial"))
     linked = (
-        parsed.join(exact.withColumnRenamed("key", "quote_print"), "quote_print", "left")
-        .join(partial.withColumnRenamed("key", "passage_print"), "passage_print", "left")
-        .select("message_id", F.coalesce(earlier("exact"), earlier("partial")).alias("reply_to"), F.col("own_text").alias("text"))
+        parsed.join(exact, "quote_print", "left")
+        .join(paired, "pair_print", "left")
+        .join(partial, "passage_print", "left")
+        .select("message_id", F.coalesce(*earlier).alias("reply_to"), F.col("own_text").alias("text"))
     )
     linked = stored(linked, "linked_messages")
 
-    # Follow the links to each conversation's first message, twice as far in every round.
-    paths = linked.where("reply_to is not null").groupBy("message_id").agg(F.min("reply_to").alias("first"))
-    paths = stored(paths.withColumn("position", F.lit(1).cast("long")), "reply_paths")
-    while True:
-        further = paths.select(F.col("message_id").alias("first"), F.col("first").alias("next"), F.col("position").alias("more"))
-        longer = stored(paths.join(further, "first", "left"), "reply_paths")
-        open_paths = longer.where("next is not null").limit(1).count()
-        paths = longer.select(
-            "message_id",
-            F.coalesce("next", "first").alias("first"),
-            (F.col("position") + F.coalesce("more", F.lit(0))).alias("position"),
-        )
-        if not open_paths:
-            break
+    # Follow the links to each conversation's first message, twice as far in every round;
+    # paths that have reached it are set aside.
+    unfinished = linked.where("reply_to is not null").groupBy("message_id").agg(F.min("reply_to").alias("first"))
+    unfinished = stored(unfinished.withColumn("position", F.lit(1).cast("long")), "reply_paths")
+    paths = unfinished.limit(0)
+    while not unfinished.isEmpty():
+        further = paths.unionAll(unfinished).toDF("first", "next", "more")
+        longer = stored(unfinished.join(further, "first", "left"), "reply_paths")
+        paths = paths.unionAll(longer.where("next is null").select("message_id", "first", "position"))
+        unfinished = longer.where("next is not null").selectExpr("message_id", "next as first", "position + more as position")
     return linked.join(paths, "message_id", "left").select(
         F.coalesce("first", "message_id").alias("conversation_id"),
         F.coalesce("position", F.lit(0)).alias("position"),

@@ -88,6 +88,17 @@ def test_quotes_order_messages(spark):
     assert (found[5].text, found[8].text, found[9].text) == ("Fine.", "", "")
 
 
+def test_cut_quotes_stay_in_their_conversation(spark):
+    # Made-up mails of two conversations that both say "Thanks."; quotes deeper than two levels are cut.
+    def talk(first: int, words: list[str]) -> list[tuple[int, str]]:
+        marked = [[("> " * depth) + w for depth, w in enumerate(reversed(words[max(0, i - 2) : i + 1]))] for i in range(len(words))]
+        return [(first + i, "\n".join(lines)) for i, lines in enumerate(marked)]
+
+    rows = talk(10, ["Lunch?", "Yes.", "Where?", "Thanks.", "Bye."]) + talk(20, ["Report?", "Sent.", "Got it.", "Thanks.", "Welcome.", "Done."])
+    found = link_quotations(spark.createDataFrame(rows, "message_id bigint, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.position) for r in found} == {i: (i // 10 * 10, i % 10) for i, _ in rows}
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
