@@ -155,13 +155,15 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_records(index: DataFrame) -> DataFrame:
     """Read the records that rows of an index name, checking every payload's digest.
 
-    Index rows are dealt out by archive and part of it and sorted by offset, so neighbouring
-    records come with one read.  Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
+    Index rows are dealt out in ranges of archive and offset, so neighbouring records come with
+    one read.  The number of tasks follows the records' bytes, not those of the index, and is
+    at least the number of cores.  Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
     ``payload_bytes`` and ``payload_digest`` of the full payload, and ``payload``, which
     revisits do not carry.
     """
-    part = F.floor(F.col("offset") / TASK_BYTES)
-    dealt = index.select("archive", "offset", "length", "url").repartition("archive", part)
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    dealt = index.select("archive", "offset", "length", "url").repartitionByRange(tasks, "archive", "offset")
     return dealt.sortWithinPartitions("archive", "offset").mapInArrow(_read, RECORDS)
 
 
