@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.storage import replace_text
+from clicktrail.llm.storage import replace_text, stored
 from clicktrail.sources.tables import read_table
 
 DIMENSIONS = 1024
@@ -27,13 +27,21 @@ OTHER_LETTERS = 69
 CODES = 27 + OTHER_LETTERS
 TRAINING_TEXTS = 1500
 UNKNOWN = "und"
+# A text is in a learned language if its cosine is at least two thirds of what 95 of 100
+# training texts of its variety reach; fewer texts than this many set no limit.
+LEAST_SHARE, LEAST_QUANTILE, LEAST_TEXTS = 2 / 3, 0.05, 20
+VARIETIES = 32
 
 
 class Profiles(NamedTuple):
-    """Languages and their vectors (one row each), scaled to length 1."""
+    """Languages and their vectors (one row each), scaled to length 1.
+
+    ``least`` has the cosine that a text in the language exceeds, by the text's variety.
+    """
 
     languages: list[str]
     vectors: np.ndarray
+    least: np.ndarray
 
 
 @cache
@@ -80,8 +88,8 @@ class _NgramVectors:
 _ngram_vectors = cache(_NgramVectors)
 
 
-def text_vector(text: str | None) -> np.ndarray | None:
-    """The bundled n-gram vectors of a whole text, or None if it has no letter."""
+def _ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+    """The distinct n-grams of a whole text and their counts, or None if it has no letter."""
     if not text:
         return None
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -89,13 +97,30 @@ def text_vector(text: str | None) -> np.ndarray | None:
     letters = letters[(letters > 0) | np.append(letters[1:] > 0, True)]
     if len(letters) < 3:
         return None
-    codes, counts = np.unique((letters[:-2] * CODES + letters[1:-1]) * CODES + letters[2:], return_counts=True)
+    return np.unique((letters[:-2] * CODES + letters[1:-1]) * CODES + letters[2:], return_counts=True)
+
+
+def _variety(counts: np.ndarray) -> int:
+    """The binary logarithm of the number of n-grams that make up a text, repetitions aside.
+
+    A text of few n-grams, short or repetitive, is less like its language than a varied one.
+    """
+    return int(np.log2(counts.sum(dtype=float) ** 2 / np.square(counts, dtype=float).sum()))
+
+
+def _bundled(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     total = np.zeros(DIMENSIONS, dtype=np.float32)
     for i in range(0, len(codes), 8192):
         total += counts[i : i + 8192].astype(np.float32) @ _ngram_vectors()(codes[i : i + 8192]).astype(np.float32)
     return total
 
 
+def text_vector(text: str | None) -> np.ndarray | None:
+    """The bundled n-gram vectors of a whole text, or None if it has no letter."""
+    found = _ngrams(text)
+    return None if found is None else _bundled(*found)
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
 
@@ -112,11 +137,45 @@ def _language_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     )
 
 
-def train_profiles(labelled: DataFrame, per_language: int = TRAINING_TEXTS) -> Profiles:
+def _training_cosines(batches: Iterator[pa.RecordBatch], sums: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Cosines of training texts, and of ever longer beginnings of them, with the rest of their language."""
+    for batch in batches:
+        rows = []
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            if (whole := text_vector(text)) is None:
+                continue
+            rest = _scaled(sums[lang] - _scaled(whole))
+            for length in [*(2**k for k in range(3, len(text).bit_length()) if 2**k < len(text)), len(text)]:
+                if (found := _ngrams(text[:length])) is not None:
+                    rows.append((lang, _variety(found[1]), float(rest @ _scaled(_bundled(*found)))))
+        columns = list(zip(*rows, strict=True)) or [()] * 3
+        types = (pa.string(), pa.int32(), pa.float64())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["lang", "variety", "cosine"]
+        )
+
+
+def _least_cosines(sample: DataFrame, sums: dict[str, np.ndarray]) -> np.ndarray:
+    """Limits by language and variety; where a language has too few texts, that of all languages."""
+    shared = sample.sparkSession.sparkContext.broadcast(sums)
+    cosines = sample.mapInArrow(
+        lambda batches: _training_cosines(batches, shared.value), "lang string, variety int, cosine double"
+    )
+    low = F.percentile_approx("cosine", LEAST_QUANTILE).alias("low")
+    rows = cosines.rollup("variety", "lang").agg(low, F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS).collect()
+    found = {(r["lang"], r["variety"]): max(0.0, r["low"] * LEAST_SHARE) for r in rows}
+    together = [0.0]
+    for variety in range(VARIETIES):
+        together.append(found.get((None, variety), together[-1]))
+    return np.array([[found.get((lang, k), together[k + 1]) for k in range(VARIETIES)] for lang in sorted(sums)])
+
+
+def train_profiles(labelled: DataFrame, per_language: int = TRAINING_TEXTS, limits: bool = False) -> Profiles:
     """Learn a vector per language from ``text`` and non-null ``lang``.
 
     At most ``per_language`` texts of each language are used, chosen by a hash of the text;
-    the driver receives one vector per language and task.
+    the driver receives one vector per language and task.  With ``limits`` the same texts also
+    tell how near to its language a text has to be; without, any cosine above 0 will do.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
     sample = (
@@ -126,26 +185,32 @@ def train_profiles(labelled: DataFrame, per_language: int = TRAINING_TEXTS) -> P
         .where(F.col("place") <= per_language)
         .select("lang", "text")
     )
+    if limits:
+        sample = stored(sample, "training_texts")
     sums: dict[str, np.ndarray] = {}
     for row in sample.mapInArrow(_language_sums, "lang string, vector array<double>").toLocalIterator():
         sums[row["lang"]] = sums.get(row["lang"], 0) + np.array(row["vector"])
     languages = sorted(sums)
-    return Profiles(languages, _scaled(np.array([sums[x] for x in languages]).reshape(-1, DIMENSIONS)).astype(np.float32))
+    vectors = _scaled(np.array([sums[x] for x in languages]).reshape(-1, DIMENSIONS)).astype(np.float32)
+    least = _least_cosines(sample, sums) if limits and sums else np.zeros((len(languages), VARIETIES))
+    return Profiles(languages, vectors, least)
 
 
 def _predict(texts: list[str | None], profiles: Profiles) -> list[pa.Array]:
-    found, scores = [], []
+    found, scores, learned = [], [], []
     for text in texts:
-        vector = text_vector(text)
-        if vector is None or not profiles.languages:
+        ngrams = _ngrams(text)
+        if ngrams is None or not profiles.languages:
             found.append(UNKNOWN)
             scores.append(0.0)
+            learned.append(False)
             continue
-        cosines = profiles.vectors @ _scaled(vector)
+        cosines = profiles.vectors @ _scaled(_bundled(*ngrams))
         best = int(np.argmax(cosines))
         found.append(profiles.languages[best])
         scores.append(float(np.clip(cosines[best], 0, 1)))
-    return [pa.array(found, pa.string()), pa.array(scores, pa.float64())]
+        learned.append(bool(cosines[best] > profiles.least[best, _variety(ngrams[1])]))
+    return [pa.array(found, pa.string()), pa.array(scores, pa.float64()), pa.array(learned, pa.bool_())]
 
 
 def predict_languages(texts: DataFrame, profiles: Profiles) -> DataFrame:
@@ -154,7 +219,17 @@ def predict_languages(texts: DataFrame, profiles: Profiles) -> DataFrame:
     Every whole text is read.  A null text, or one without a letter, is ``und`` with score 0.
     """
     shared = texts.sparkSession.sparkContext.broadcast(profiles)
-    return replace_text(texts, lambda found: _predict(found, shared.value), "lang_pred string, score double")
+    return replace_text(texts, lambda found: _predict(found, shared.value)[:2], "lang_pred string, score double")
+
+
+def learned_languages(texts: DataFrame, profiles: Profiles) -> DataFrame:
+    """As ``predict_languages``, with ``learned``: whether the text is near enough to that language.
+
+    Texts of a few letters are like no language in particular and pass with almost any cosine.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(profiles)
+    schema = "lang_pred string, score double, learned boolean"
+    return replace_text(texts, lambda found: _predict(found, shared.value), schema)
 
 
 def held_out(folds: int, fold: int) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,19 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in predict_languages(texts, train_profiles(labelled.limit(0))).collect()} == {"und"}
 
 
+def test_documents_in_no_learned_language_are_dropped(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    # Made-up texts: a script and a language that no document has, and random letters.
+    rng = random.Random(3)
+    letters = [" ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(n)) for n in (30, 300)]
+    russian = "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью."
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swojej godności i swoich praw. Są oni obdarzeni rozumem."
+    rows = [(-i, text, lang, None, None) for i, text in enumerate([*letters, russian, polish], 1) for lang in (None, "en")]
+    kept = corpus_pipeline.in_a_known_language(spark, docs.unionAll(spark.createDataFrame(rows, docs.schema)), folder)
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() >= 0.995 * docs.count()
+
+
 def test_held_out_toxicity(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null")
