@@ -114,6 +114,19 @@ def test_cut_quotes_stay_in_their_conversation(spark):
     assert {r.message_id: (r.conversation_id, r.position) for r in found} == {i: (i // 10 * 10, i % 10) for i, _ in rows}
 
 
+def test_single_passages_find_their_message(spark):
+    # Made-up mails: 3 and 4 quote a paragraph and a line of 2, 5 two passages apart, 6 a paragraph with
+    # other line breaks; 7 quotes a greeting and much that nobody here said.
+    long = "Hello,\n\nthe report is late.\nIt needs a table.\n\nShall we meet\non Monday?\n\nBye"
+    rows = [
+        (1, "Hello,\n\nlunch?"), (2, long), (3, "Yes.\n> Shall we meet\n> on Monday?"), (4, "Which?\n> It needs a table."),
+        (5, "> Hello,\nHi.\n> the report is late.\nI know."), (6, "No.\n> shall we  meet on\n> Monday?"),
+        (7, "Why?\n> Hello,\n>\n> one\n>\n> two"), (8, "Where?\n> lunch?"),
+    ]
+    found = link_quotations(spark.createDataFrame(rows, "message_id bigint, text string")).collect()
+    assert {r.message_id: r.reply_to for r in found} == {1: None, 2: None, 3: 2, 4: 2, 5: 2, 6: 2, 7: None, 8: 1}
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
