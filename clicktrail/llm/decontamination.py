@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm.shingles import NOT_ALPHANUMERIC, random_odd, shingle_hashes, slices, word_hashes
+from clicktrail.llm.storage import replace_text
 from clicktrail.sources.tables import read_table
 
 # With 96 minima, an item whose 0.8 lies in one window is missed once in 10^8 times, and one
@@ -90,23 +91,37 @@ class ItemIndex:
         return found
 
 
+def _matches(texts: list[str | None], index: ItemIndex, size: int, percent: int) -> Iterator[tuple[int, int, int, int]]:
+    """Place of a text, id of an item that it contains, shared shingles and the item's shingles."""
+    for first, run in slices((t or "").lower().encode() for t in texts):
+        hashes, offsets = shingle_hashes(*word_hashes(run, NOT_ALPHANUMERIC), size)
+        for text, item in sorted(index.candidates(hashes, offsets)):
+            wanted = index.sets[item]
+            shared = int(np.isin(wanted, hashes[offsets[text] : offsets[text + 1]]).sum())
+            if shared * 100 >= len(wanted) * percent:
+                yield first + text, index.ids[item], shared, len(wanted)
+
+
 def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex, size: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_pylist()
-        texts = ((t or "").lower().encode() for t in batch.column("text").to_pylist())
-        rows = []
-        for first, run in slices(texts):
-            hashes, offsets = shingle_hashes(*word_hashes(run, NOT_ALPHANUMERIC), size)
-            for text, item in sorted(index.candidates(hashes, offsets)):
-                wanted = index.sets[item]
-                shared = int(np.isin(wanted, hashes[offsets[text] : offsets[text + 1]]).sum())
-                if shared * 100 >= len(wanted) * percent:
-                    rows.append((ids[first + text], index.ids[item], shared, len(wanted)))
+        rows = [(ids[place], *found) for place, *found in _matches(batch.column("text").to_pylist(), index, size, percent)]
         names = ["doc_id", "item_id", "shared_shingles", "item_shingles"]
         columns = list(zip(*rows, strict=True)) or [()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
 
+def _item_groups(items: DataFrame) -> Iterator[list[tuple[int, str | None]]]:
+    """All items in groups of at most ``ITEMS_PER_PASS``; without items, one empty group."""
+    group: list[tuple[int, str | None]] = []
+    for item in items.select("item_id", "text").toLocalIterator():
+        if len(group) == ITEMS_PER_PASS:
+            yield group
+            group = []
+        group.append((item["item_id"], item["text"]))
+    yield group
+
+
 def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
@@ -122,29 +137,33 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, p
     """
     schema = "doc_id bigint, item_id bigint, shared_shingles bigint, item_shingles bigint"
     texts = docs.select("doc_id", "text")
-    passes = []
-    group: list[tuple[int, str | None]] = []
 
     def search(group: list[tuple[int, str | None]]) -> DataFrame:
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex(group, shingle_words))
         return texts.mapInArrow(lambda batches: _search(batches, index.value, shingle_words, percent), schema)
 
-    for item in items.select("item_id", "text").toLocalIterator():
-        group.append((item["item_id"], item["text"]))
-        if len(group) == ITEMS_PER_PASS:
-            passes.append(search(group))
-            group = []
-    passes.append(search(group))
-    found = passes[0]
-    for one in passes[1:]:
+    found, *more = map(search, _item_groups(items))
+    for one in more:
         found = found.unionAll(one)
     return found
 
 
-def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item; those with a null doc_id stay."""
-    leaks = contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+def without_benchmark_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows whose text contains no benchmark item, judged one by one whatever their doc_id."""
+
+    def clean(rows: DataFrame, group: list[tuple[int, str | None]]) -> DataFrame:
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(group, shingle_words))
+
+        def leaks(texts: list[str | None]) -> list[pa.Array]:
+            found = {place for place, *_ in _matches(texts, index.value, shingle_words, percent)}
+            return [pa.array([i in found for i in range(len(texts))], pa.bool_())]
+
+        return replace_text(rows.select("row", "row.text"), leaks, "leaks boolean").where("not leaks")
+
+    rows = docs.select(F.struct("*").alias("row"))
+    for group in _item_groups(items):
+        rows = clean(rows, group)
+    return rows.select("row.*")
 
 
 def contained_items_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,7 +87,8 @@ def test_contained_items_equal_brute_force(spark, folder):
     found = [tuple(r) for r in contained_items(docs, items).collect()]
     assert set(found) == expected and len(found) == len(expected)
     kept = without_benchmark_items(docs, items)
-    assert kept.count() == docs.count() - len({d for d, *_ in expected if d is not None})
+    assert kept.count() == docs.count() - len({d for d, *_ in expected})
+    assert kept.where("doc_id is null").count() == 0
     assert contained_items(docs, items.limit(0)).count() == 0
 
 
@@ -127,6 +128,19 @@ def test_single_passages_find_their_message(spark):
     assert {r.message_id: r.reply_to for r in found} == {1: None, 2: None, 3: 2, 4: 2, 5: 2, 6: 2, 7: None, 8: 1}
 
 
+def test_rows_without_an_id_or_with_the_same_one_are_judged_by_their_text(spark, folder):
+    schema = spark.read.parquet(f"{folder}/documents.parquet").schema
+    # Made-up texts: copies without an id, under one id and under two, and a text of its own under a used id.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(None, a), (None, a), (7, b), (7, b), (9, c), (None, c), (8, c), (7, d), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, text, "en", None, None) for i, text in rows], schema)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(None, a), (7, b), (8, c), (7, d), (None, None), (None, None)], key=str
+    )
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
