@@ -186,9 +186,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     alike = signatures.where("n_shingles > 0 and doc_id is not null").groupBy("key_a", "key_b", "n_shingles")
     classes = stored(alike.agg(F.min("doc_id").alias("node")), "classes")
 
+    # A document enters a bucket once, however often its row is repeated: equal members would cancel in the print.
+    placed = F.transform("bands", lambda bucket, band: F.struct(band.alias("band"), bucket.alias("bucket")))
     members = (
         signatures.join(classes.select(F.col("node").alias("doc_id"), "key_a", "key_b"), ["doc_id", "key_a", "key_b"])
-        .select(F.posexplode("bands").alias("band", "bucket"), F.col("doc_id").alias("node"))
+        .groupBy(F.col("doc_id").alias("node"))
+        .agg(F.collect_set(placed).alias("bands"))
+        .select("node", F.inline(F.array_distinct(F.flatten("bands"))))
     )
     buckets = members.groupBy("band", "bucket").agg(
         F.count("*").alias("n"), F.min("node").alias("leader"), F.bit_xor(F.xxhash64("node")).alias("print")

@@ -69,6 +69,21 @@ def test_repeated_rows_and_null_ids_are_returned(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_lose_no_link(spark):
+    # Made-up texts in threes: the first is just similar enough to the others, which differ from each other.
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.getrandbits(40)}" for _ in range(n)]
+    rows = []
+    for first in range(0, 1200, 3):
+        text = words(93)
+        rows += [(first + i, " ".join(t)) for i, t in enumerate((text, text[:-10] + words(10), words(10) + text[10:]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    result = near_duplicates(docs.unionAll(docs), shingle_words=4).collect()
+    expected = groups_by_brute_force(rows, 4)
+    assert len(result) == 2 * len(rows)
+    assert len({r.doc_id for r in result if (r.n_shingles, r.component_id, r.kept) != expected[r.doc_id]}) == 0
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 200).selectExpr("id as u", "id + 1 as v")
     assert {r.component for r in connected_components(chain).collect()} == {1}
