@@ -15,14 +15,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktrail.llm.shingles import NOT_ALPHANUMERIC, random_odd, shingle_hashes, slices, word_hashes
-from clicktrail.llm.storage import replace_text
+from clicktrail.llm.storage import judge_rows
 from clicktrail.sources.tables import read_table
 
-# With 96 minima, an item whose 0.8 lies in one window is missed once in 10^8 times, and one
-# scattered over two distant places once in thousands.
+# With 96 minima, an item of several shingles whose 0.8 lies in one window is missed once in 10^8
+# times, and one scattered over two distant places once in thousands.  Items of one shingle are
+# looked up directly.
 HASHES = 96
 # Shingles in the blocks that make up the windows of the smallest items.
 BLOCK = 16
@@ -44,12 +44,18 @@ class ItemIndex:
         kept = [i for i, shingles in enumerate(own) if len(shingles)]
         self.ids = [items[i][0] for i in kept]
         self.sets = [own[i] for i in kept]
+        self.single: dict[int, list[int]] = {}
+        for i, shingles in enumerate(self.sets):
+            if len(shingles) == 1:
+                self.single.setdefault(int(shingles[0]), []).append(i)
+        self.single_hashes = np.array(sorted(self.single), dtype=np.uint64)
         self.multipliers = random_odd(HASHES, seed=9)
         self.partitions: dict[int, tuple[np.ndarray, list[np.ndarray]]] = {}
         self.endings: dict[int, np.ndarray] = {}
         blocks = np.array([max(0, int(np.ceil(np.log2(len(s) / BLOCK)))) for s in self.sets], dtype=int)
-        for level in np.unique(blocks):
-            members = np.flatnonzero(blocks == level)
+        several = np.array([len(s) > 1 for s in self.sets], dtype=bool)
+        for level in np.unique(blocks[several]):
+            members = np.flatnonzero((blocks == level) & several)
             joined = np.concatenate([self.sets[i] for i in members])
             starts = np.cumsum([0, *(len(self.sets[i]) for i in members)])[:-1]
             minima = [np.minimum.reduceat(joined * m, starts) for m in self.multipliers]
@@ -60,13 +66,17 @@ class ItemIndex:
                 self.endings[int(level)][k, own_minima.astype(np.uint16)] = True
 
     def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs (text, item) that agree in a minimum of some window."""
+        """Pairs (text, item) that agree in a minimum of some window, or in the item's only shingle."""
         counts = np.diff(offsets)
         blocks = -(-counts // BLOCK)
         first = np.concatenate([[0], np.cumsum(blocks)])
         text_of = np.repeat(np.arange(len(counts)), blocks)
         starts = offsets[:-1][text_of] + BLOCK * (np.arange(first[-1]) - first[:-1][text_of])
         found: set[tuple[int, int]] = set()
+        if len(self.single_hashes):
+            places = np.flatnonzero(np.isin(hashes, self.single_hashes))
+            for text, shingle in zip(np.searchsorted(offsets, places, "right") - 1, hashes[places], strict=True):
+                found.update((int(text), item) for item in self.single[int(shingle)])
         if not len(starts) or not self.partitions:
             return found
         # Blocks of twice the length join neighbours of one text, again and again.
@@ -151,19 +161,18 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, p
 def without_benchmark_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows whose text contains no benchmark item, judged one by one whatever their doc_id."""
 
-    def clean(rows: DataFrame, group: list[tuple[int, str | None]]) -> DataFrame:
+    def clean(docs: DataFrame, group: list[tuple[int, str | None]]) -> DataFrame:
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex(group, shingle_words))
 
         def leaks(texts: list[str | None]) -> list[pa.Array]:
             found = {place for place, *_ in _matches(texts, index.value, shingle_words, percent)}
             return [pa.array([i in found for i in range(len(texts))], pa.bool_())]
 
-        return replace_text(rows.select("row", "row.text"), leaks, "leaks boolean").where("not leaks")
+        return judge_rows(docs, leaks, "leaks boolean").where("not leaks").select("row.*")
 
-    rows = docs.select(F.struct("*").alias("row"))
     for group in _item_groups(items):
-        rows = clean(rows, group)
-    return rows.select("row.*")
+        docs = clean(docs, group)
+    return docs
 
 
 def contained_items_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm.storage import replace_text, stored
+from clicktrail.llm.storage import judge_rows, replace_text, stored
+from clicktrail.operators.ranking import top_k_per_group
 from clicktrail.sources.tables import read_table
 
 DIMENSIONS = 1024
@@ -170,21 +171,25 @@ def _least_cosines(sample: DataFrame, sums: dict[str, np.ndarray]) -> np.ndarray
     return np.array([[found.get((lang, k), together[k + 1]) for k in range(VARIETIES)] for lang in sorted(sums)])
 
 
+def training_texts(labelled: DataFrame, per_language: int = TRAINING_TEXTS) -> DataFrame:
+    """At most ``per_language`` different texts of each language, chosen by a hash of the text.
+
+    Only hashes are ranked, in parts of each language, so no task sorts texts; the few chosen
+    ones pick their texts, and of copies one is taken.
+    """
+    hashed = labelled.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("hash"), "text")
+    chosen = top_k_per_group(hashed.select("lang", "hash").distinct(), ["lang"], [F.col("hash")], per_language, tie_col="hash")
+    found = hashed.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"])
+    return found.dropDuplicates(["lang", "hash"]).select("lang", "text")
+
+
 def train_profiles(labelled: DataFrame, per_language: int = TRAINING_TEXTS, limits: bool = False) -> Profiles:
     """Learn a vector per language from ``text`` and non-null ``lang``.
 
-    At most ``per_language`` texts of each language are used, chosen by a hash of the text;
-    the driver receives one vector per language and task.  With ``limits`` the same texts also
+    ``training_texts`` chooses at most ``per_language`` texts of each language; the driver receives one vector per language and task.  With ``limits`` the same texts also
     tell how near to its language a text has to be; without, any cosine above 0 will do.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = (
-        labelled.where("lang is not null and text is not null")
-        .select("lang", "text")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_language)
-        .select("lang", "text")
-    )
+    sample = training_texts(labelled, per_language)
     if limits:
         sample = stored(sample, "training_texts")
     sums: dict[str, np.ndarray] = {}
@@ -222,14 +227,16 @@ def predict_languages(texts: DataFrame, profiles: Profiles) -> DataFrame:
     return replace_text(texts, lambda found: _predict(found, shared.value)[:2], "lang_pred string, score double")
 
 
-def learned_languages(texts: DataFrame, profiles: Profiles) -> DataFrame:
-    """As ``predict_languages``, with ``learned``: whether the text is near enough to that language.
+def learned_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
+    """Whole rows of ``docs`` as ``row``, with ``lang_pred``, ``score`` and ``learned``.
 
+    The first two are as in ``predict_languages``; ``learned`` says whether the text is near
+    enough to that language.
     Texts of a few letters are like no language in particular and pass with almost any cosine.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(profiles)
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
     schema = "lang_pred string, score double, learned boolean"
-    return replace_text(texts, lambda found: _predict(found, shared.value), schema)
+    return judge_rows(docs, lambda found: _predict(found, shared.value), schema)
 
 
 def held_out(folds: int, fold: int) -> Column:

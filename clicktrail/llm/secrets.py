@@ -181,7 +181,8 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     All rows and columns stay; ``n_chars``, where there is one, follows the new text.
     """
-    found = find_secrets(docs)
+    given = "secret_spans_before"
+    found = find_secrets(docs.withColumnRenamed("secret_spans", given))
 
     def cut(done: Column, span: Column) -> Column:
         between = F.substring(F.col("text"), done["place"] + 1, span["start"] - done["place"])
@@ -195,7 +196,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         changed = changed.withColumn("n_chars", F.when(F.size("secret_spans") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return changed.select(docs.columns)
+    return changed.select(*(F.col(given).alias(c) if c == "secret_spans" else F.col(c) for c in docs.columns))
 
 
 def _listed(spans: Column) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktrail.session import fresh_output_dir
@@ -37,3 +38,19 @@ def replace_text(texts: DataFrame, measure: Callable[[list[str | None]], list[pa
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], *new.names])
 
     return texts.select(*(rest[c] for c in rest.columns), texts["text"]).mapInArrow(run, StructType(rest.schema.fields + new.fields))
+
+
+def judge_rows(docs: DataFrame, measure: Callable[[list[str | None]], list[pa.Array]], added: str) -> DataFrame:
+    """All of ``docs`` as one column ``row``, next to what ``measure`` says about each ``text``.
+
+    Whatever other columns ``docs`` has, none can clash with the new ones, whose schema is ``added``.
+    """
+    rows = docs.select(F.struct("*").alias("row"))
+    new = StructType.fromDDL(added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = measure(batch.column(0).field("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), *found], names=["row", *new.names])
+
+    return rows.mapInArrow(run, StructType(rows.schema.fields + new.fields))

@@ -16,11 +16,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm.language_id import held_out
 from clicktrail.llm.storage import replace_text
+from clicktrail.operators.ranking import top_k_per_group
 from clicktrail.sources.tables import read_table
 
 WINDOW_WORDS = 8
@@ -131,14 +132,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = TRAINING
     The documents are chosen by a hash of their id, so the sample, which the driver reads,
     is the same in every run.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labels.where("toxic in (0, 1) and doc_id is not null")
-        .select("doc_id", "toxic")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_label)
-        .select("doc_id", "toxic")
-    )
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = top_k_per_group(known, ["toxic"], order, per_label, tie_col="doc_id").select("doc_id", "toxic")
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"] * 2654435761 % 2**32, r["doc_id"], r["toxic"]))
     return fit_toxicity([r["text"] for r in rows], [r["toxic"] for r in rows])

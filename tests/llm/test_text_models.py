@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clicktrail.llm.decontamination import contained_items, without_benchmark_items
-from clicktrail.llm.language_id import languages_from_tables, predict_languages, train_profiles
+from clicktrail.llm.language_id import languages_from_tables, predict_languages, train_profiles, training_texts
 from clicktrail.llm.quotations import link_quotations
 from clicktrail.llm.toxicity import fit_toxicity, score_toxicity, toxicity_from_tables
 
@@ -92,6 +92,19 @@ def test_contained_items_equal_brute_force(spark, folder):
     assert contained_items(docs, items.limit(0)).count() == 0
 
 
+def test_every_item_of_one_shingle_is_found(spark):
+    words = [f"w{i}" for i in range(12_000)]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id bigint, text string")
+    items = spark.createDataFrame([(i, " ".join(words[i : i + 5])) for i in range(0, 11_990, 3)], "item_id bigint, text string")
+    assert contained_items(docs, items).count() == items.count()
+
+
+def test_training_texts_are_different_and_bounded(spark):
+    rows = [("en", f"text {i % 50}") for i in range(5000)] + [("de", "one"), ("de", "one"), (None, "x"), ("fr", None)]
+    chosen = training_texts(spark.createDataFrame(rows, "lang string, text string"), 20).collect()
+    assert len(chosen) == len(set(chosen)) == 21 and sum(r.lang == "en" for r in chosen) == 20
+
+
 def test_quotes_order_messages(spark):
     # Made-up mails: 5 answers 3, which answers 1; 6 quotes a text unknown here.
     first, second = "Shall we meet?", "Yes, at  noon.\n> Shall we meet?"
@@ -146,8 +159,12 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     odd = spark.createDataFrame([(10**6, "123 456", "en", "made up", 7), (10**6 + 1, None, None, None, None)], docs.schema)
     kept = docs.unionAll(odd)
+    # Columns that the stages' own results could be mixed up with.
+    kept = kept.selectExpr("*", "'mine' as lang_pred", "'mine' as secret_spans", "1 as row", "2 as key")
+    docs = kept
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, kept = kept, stage(spark, kept, folder)
         assert kept.columns == docs.columns, name
         assert 0.7 * before.count() < kept.count() <= before.count()
     assert kept.where("doc_id >= 1000000").count() == 0
+    assert kept.where("lang_pred <> 'mine' or secret_spans <> 'mine' or row <> 1 or key <> 2").count() == 0
