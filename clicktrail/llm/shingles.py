@@ -33,7 +33,7 @@ def random_odd(count: int, seed: int) -> np.ndarray:
 
 def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < length:
-        size = max(length, SLICE_BYTES * 2)
+        size = max(length, SLICE_BYTES + SLICE_BYTES // 8)
         for i, base in enumerate((_BASE, _BASE_INVERSE)):
             table = np.full(size, base, dtype=np.uint64)
             table[0] = 1

@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words kept with their ids by one Python worker, in characters.
-REMEMBERED = 12_000_000
+REMEMBERED = 4_000_000
 # str.split() takes the first four for white space; the last begins special tokens.
 _WHOLE = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
 # Tokens never reach from a letter to a mark such as a full stop, nor do they know case.
