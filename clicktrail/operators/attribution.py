@@ -29,8 +29,11 @@ from clicktrail.operators.visitor_scan import (
     running_values,
 )
 from clicktrail.schema import PURCHASE
+from clicktrail.session import work_table
 
 VISITOR = ("ip",)
+# Equal rows that one step of ``number_rows`` makes out of their count.
+NUMBERED_AT_ONCE = 4096
 
 
 def landed_hit_order() -> list[Column]:
@@ -64,10 +67,8 @@ def scan_visitors(
         df,
         list(visitor),
         list(order) if order is not None else landed_hit_order(),
-        F.col("hit_time_gmt"),
         values,
         rows_per_chunk=rows_per_chunk,
-        null_range_first=True,
     )
 
 
@@ -165,13 +166,19 @@ def report_order(revenue: str = "revenue") -> list[Column]:
     ]
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], range_col: Column, name: str = "position", **scan) -> DataFrame:
-    """Number rows 1, 2, ... in a total order without gathering them in one task.
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position", **scan) -> DataFrame:
+    """Number rows 1, 2, ... in an order without gathering them, or equal ones, in one task.
 
-    ``order`` is ascending with NULLs first and ``range_col`` is a numeric column that does
-    not decrease along it (NULL last); the whole table is one scan key that is cut into
-    range chunks when large.
+    ``order`` is ascending with NULLs first.  Equal rows are counted first, and the counts,
+    stored in the work folder, are summed up along the order; so a value that most rows
+    share is one row there.  Each count then becomes rows again, in pieces dealt to all tasks.
     """
-    keyed = df.withColumn("_all", F.lit(0))
-    numbered = running_values(keyed, ["_all"], list(order), range_col, [Running(name, SUM, F.lit(1).cast("long"))], **scan)
-    return numbered.drop("_all")
+    counts = work_table(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows")), "row_counts")
+    summed = running_values(
+        counts.withColumn("_all", F.lit(0)), ["_all"], list(order), [Running("_through", SUM, F.col("_rows"))], **scan
+    )
+    first, last = F.col("_through") - F.col("_rows") + 1, F.col("_through")
+    pieces = summed.select(*df.columns, last.alias("_last"), F.explode(F.sequence(first, last, F.lit(NUMBERED_AT_ONCE))).alias("_first"))
+    dealt = pieces.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_first")
+    end = F.least(F.col("_last"), F.col("_first") + (NUMBERED_AT_ONCE - 1))
+    return dealt.select(*df.columns, F.explode(F.sequence("_first", end)).alias(name))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.visitor_scan import SUM, Running, log_range, running_values
+from clicktrail.operators.visitor_scan import SUM, Running, running_values
 
 DEFAULT_SALT_BUCKETS = 64
 
@@ -16,7 +16,7 @@ def rank_descending(df: DataFrame, value: str, name: str = "rank", **scan) -> Da
     """SQL ``rank()`` over ``value`` descending with NULLs last, across the whole table.
 
     Rank is 1 plus the number of rows with a strictly larger value.  Rows are first counted
-    per distinct value (a partial aggregate), a range-chunked running sum over the distinct
+    per distinct value (a partial aggregate), a chunked running sum over the distinct
     values gives the rows ahead of each, and a join attaches the rank back.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
@@ -25,7 +25,6 @@ def rank_descending(df: DataFrame, value: str, name: str = "rank", **scan) -> Da
         counts.withColumn("_all", F.lit(0)),
         ["_all"],
         order,
-        -log_range(F.col(value)),
         [Running("_through", SUM, F.col("_rows"))],
         **scan,
     ).select(F.struct(F.col(value)).alias("_rank_key"), (F.col("_through") - F.col("_rows") + 1).cast("int").alias(name))

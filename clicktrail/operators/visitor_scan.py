@@ -7,11 +7,11 @@ a proxy address can hold a large share of all traffic.
 
 ``running_values`` computes the same values as a two-level prefix scan:
 
-1. A partial aggregate counts rows per visitor.  Visitors with more than
-   ``rows_per_chunk`` rows (there can be no more of them than all rows divided by that
-   number, so their table is small) get their range column (usually time) cut into
-   equal-width chunks of about ``rows_per_chunk`` rows each; every other visitor is one
-   chunk.
+1. Rows sampled by a hash of their place in the order tell where each visitor's hits have to
+   be cut so that about ``rows_per_chunk`` lie between two cuts.  A cut is a place in the
+   full order, not only a time, so a burst within one second is spread like any other hits.
+   There are no more cuts than rows divided by ``rows_per_chunk``, so their table is small;
+   most visitors have none and are one chunk.
 2. A window partitioned by (visitor, chunk) gives each row the value within its chunk.
 3. A partial aggregate summarises each chunk of a split visitor, a window over those
    small summaries carries values from earlier chunks, and a join on (visitor, chunk)
@@ -35,6 +35,10 @@ PRIOR = "prior"
 SUM = "sum"
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
+# Sampled rows between two cuts: chunk sizes differ by about a sixteenth.
+SAMPLES_PER_CHUNK = 256
+# A visitor can have fewer than two to this power cuts.
+CUT_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -51,18 +55,14 @@ def running_values(
     df: DataFrame,
     key_cols: Sequence[str],
     order_cols: Sequence[Column],
-    range_col: Column,
     values: Sequence[Running],
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    null_range_first: bool = False,
 ) -> DataFrame:
     """Add one column per ``Running`` spec, computed over rows of the same key up to this row.
 
-    ``order_cols`` are ascending (NULLs first) and give the order within a key;
-    ``range_col`` is numeric and must not decrease along that order (typically the first
-    order column).  Rows whose range value is NULL come last in the order, or first
-    with ``null_range_first``.  Keys are
-    compared NULL-safely: NULL is one key.
+    ``order_cols`` are ascending (NULLs first) and give the order within a key.  Rows that
+    are equal in all of them stay in one chunk, so an order that ends in an id splits best.
+    Keys are compared NULL-safely: NULL is one key.
     """
     for spec in values:
         if spec.kind not in (FIRST, LAST, PRIOR, SUM):
@@ -71,34 +71,15 @@ def running_values(
     base = df.select(
         "*",
         F.struct(*[F.col(c) for c in key_cols]).alias("_vkey"),
-        range_col.cast("double").alias("_rng"),
         F.struct(*order_cols).alias("_ord"),
     )
 
-    load = base.groupBy("_vkey").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_rng").alias("_lo"), F.max("_rng").alias("_hi")
-    )
-    split = (
-        load.where(F.col("_n") > F.lit(rows_per_chunk))
-        .select(
-            F.col("_vkey").alias("_split_key"),
-            "_lo",
-            F.ceil(F.col("_n") / F.lit(rows_per_chunk)).alias("_chunks"),
-            ((F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / F.lit(rows_per_chunk))).alias("_width"),
-        )
-    )
-    chunk = (
-        F.when(F.col("_split_key").isNull(), F.lit(0))
-        .when(F.col("_rng").isNull(), F.lit(-1) if null_range_first else F.col("_chunks"))
-        .when(F.col("_width") <= 0, F.lit(0))
-        .otherwise(F.least(F.floor((F.col("_rng") - F.col("_lo")) / F.col("_width")), F.col("_chunks") - 1))
-        .cast("long")
-    )
+    cuts = _cuts(base.select("_vkey", "_ord"), rows_per_chunk)
     # Values are computed after the split join, so the summary branch evaluates them only
     # for rows of split visitors.
-    tagged = base.join(F.broadcast(split), base["_vkey"] == split["_split_key"], "left").select(
+    tagged = base.join(F.broadcast(cuts), base["_vkey"] == cuts["_split_key"], "left").select(
         *base.columns,
-        chunk.alias("_chunk"),
+        F.when(F.col("_split_key").isNull(), F.lit(0)).otherwise(_cuts_up_to("_ord")).alias("_chunk"),
         F.col("_split_key").isNotNull().alias("_is_split"),
         *[spec.value.alias(f"_val_{i}") for i, spec in enumerate(values)],
     )
@@ -135,14 +116,30 @@ def running_values(
     return out
 
 
-def log_range(value: Column) -> Column:
-    """A range column for heavy-tailed amounts: sign(x) * log(1 + |x|).
+def _cuts(places: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Keys to split, with the sorted places in their order at which a new chunk begins."""
+    samples = min(SAMPLES_PER_CHUNK, rows_per_chunk)
+    every = rows_per_chunk // samples
+    sampled = places if every == 1 else places.where(F.pmod(F.xxhash64("_ord"), F.lit(every)) == 0)
+    number = F.row_number().over(Window.partitionBy("_vkey").orderBy("_ord"))
+    return (
+        sampled.withColumn("_number", number)
+        .where(F.col("_number") % samples == 0)
+        .groupBy(F.col("_vkey").alias("_split_key"))
+        .agg(F.sort_array(F.collect_list("_ord")).alias("_cut_places"))
+    )
 
-    It keeps the order of ``value`` while spreading equal-width chunks far more evenly
-    over skewed amounts (most purchases small, a few very large) than the raw value.
-    """
-    as_double = value.cast("double")
-    return F.signum(as_double) * F.log1p(F.abs(as_double))
+
+def _cuts_up_to(place: str) -> Column:
+    """How many of the sorted ``_cut_places`` are not after ``place``, by binary search."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(CUT_BITS))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda found, step: F.when(
+            F.get("_cut_places", found + step - 1) <= F.col(place), found + step
+        ).otherwise(found),
+    )
 
 
 def _running_expr(kind: str, value: Column, window) -> Column:

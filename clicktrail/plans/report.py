@@ -28,7 +28,7 @@ from clicktrail.operators.attribution import (
     scan_visitors,
 )
 from clicktrail.operators.enrich import attribution_inputs
-from clicktrail.operators.visitor_scan import FIRST, LAST, Running, log_range
+from clicktrail.operators.visitor_scan import FIRST, LAST, Running
 from clicktrail.plans.duckdb_sql import ATTRIBUTED_CTE, HIT_VALUES_CTE, OWN_REVENUE_SQL, VISITOR_WINDOW
 from clicktrail.sources import tables
 
@@ -60,7 +60,7 @@ def order_by_revenue(hits: DataFrame, **scan) -> DataFrame:
     """The report in its total order, numbered 1, 2, ... as ``position``.
 
     Rows equal in all three values are interchangeable, so the numbering is determined.
-    Numbering is a range-chunked running count, not a single-partition window.
+    Numbering sums up counts of equal rows in chunks, not in a single-partition window.
     """
     rows = attributed_purchases(hits, **scan).select(*REPORT_COLUMNS)
     order = [
@@ -69,7 +69,7 @@ def order_by_revenue(hits: DataFrame, **scan) -> DataFrame:
         F.col("search_engine_domain"),
         F.col("search_keyword"),
     ]
-    numbered = number_rows(rows, order, -log_range(F.col("revenue")), **scan)
+    numbered = number_rows(rows, order, **scan)
     return numbered.select(F.col("position").cast("long"), *REPORT_COLUMNS)
 
 

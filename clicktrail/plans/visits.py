@@ -44,7 +44,6 @@ def visit_revenue_report(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS,
         visits,
         ["ip", "visit_no"],
         landed_hit_order(),
-        F.col("hit_time_gmt"),
         [
             Running("first_domain", FIRST, F.col("domain")),
             Running("first_keyword", FIRST, F.col("keyword")),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (partition coalescing and skew-join
 # splitting) and a UTC session zone for any display of instants.
@@ -50,3 +50,13 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the work folder and read it back.
+
+    Steps that read it several times start from files, also after executors are lost.
+    """
+    path = fresh_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
