@@ -4,8 +4,9 @@ A report is a folder of part files named ``<target>/<run_date>_SearchKeywordPerf
 with a header line.  Rows keep report order across part files (the sort's range
 partitions are written in order); ``single_file=True`` merges them into one part file for
 small reports.  NULL is an empty field; fields holding a tab, a quote or a line break are
-double-quoted with quotes doubled; leading and trailing spaces are kept.  Writing a
-report replaces an earlier report of the same date.
+double-quoted with quotes doubled; leading and trailing spaces are kept.  A report replaces an
+earlier one of the same date once it is complete; until then, and if the job fails, the
+earlier one can be read.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.sinks.replacement import replace_folder
+
 REPORT_SUFFIX = "_SearchKeywordPerformance.tsv"
 
 # Column headings of the report file, in order.
@@ -37,9 +40,9 @@ def report_path(target: str, run_date: str) -> str:
 
 
 def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as tab-separated text with a header, replacing ``path``."""
-    (df.coalesce(1) if single_file else df).write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
-    return path
+    """Write ``df`` as tab-separated text with a header, replacing ``path`` when complete."""
+    rows = df.coalesce(1) if single_file else df
+    return replace_folder(df.sparkSession, path, lambda staged: rows.write.options(**TSV_OPTIONS).csv(staged))
 
 
 def write_report(report: DataFrame, target: str, run_date: str, single_file: bool = False) -> str:
@@ -72,14 +75,19 @@ def write_report_set(
     Each table goes to ``<target>/<run_date>_<title>/<name>/`` (tab-separated, header,
     columns in order).  Returns one row per table: its name, written row count and path.
 
-    An earlier deliverable of the same date and title is replaced as a whole: the list of
-    tables, a small file in the dated folder, overwrites that folder first.
+    The dated folder also has a small file with the list of tables.  An earlier deliverable of
+    the same date and title is replaced as a whole, when all tables are written.
     """
     base = f"{target.rstrip('/')}/{run_date}_{title}"
-    write_tsv(spark.createDataFrame([(name,) for name in named], "table_name string"), base, single_file=True)
     written = []
-    for name, df in named.items():
-        path = write_tsv(df, f"{base}/{name}")
-        count = read_tsv(spark, path, tuple(df.columns)).count()
-        written.append((name, count, path))
+
+    def write_all(staged: str) -> None:
+        names = spark.createDataFrame([(name,) for name in named], "table_name string")
+        names.coalesce(1).write.options(**TSV_OPTIONS).csv(staged)
+        for name, df in named.items():
+            df.write.options(**TSV_OPTIONS).csv(f"{staged}/{name}")
+            count = read_tsv(spark, f"{staged}/{name}", tuple(df.columns)).count()
+            written.append((name, count, f"{base}/{name}"))
+
+    replace_folder(spark, base, write_all)
     return spark.createDataFrame(written, "table_name string, row_count bigint, path string")

@@ -55,7 +55,12 @@ def line_text(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def _typed(name: str, text: Column) -> tuple[Column, Column]:
+def field_texts(text: Column) -> Column:
+    """The twelve fields of a line as texts, and its own text if it has not exactly twelve."""
+    return F.from_csv(text, _TEXT_SCHEMA, CSV_OPTIONS)
+
+
+def typed_field(name: str, text: Column) -> tuple[Column, Column]:
     """(typed value, failed) for one field given its text."""
     if name in ("hit_time_gmt", "event_list"):
         target = "bigint" if name == "hit_time_gmt" else "int"
@@ -82,9 +87,9 @@ def parse_hit_lines(lines: DataFrame, line_no_col: str = "line_no") -> DataFrame
     )
     parsed = staged.select(
         "*",
-        F.when(F.col("_layout").isNull(), F.from_csv(F.col("_text"), _TEXT_SCHEMA, CSV_OPTIONS)).alias("_fields"),
+        F.when(F.col("_layout").isNull(), field_texts(F.col("_text"))).alias("_fields"),
     )
-    checks = {name: _typed(name, F.col("_fields")[name]) for name, _ in HIT_FILE_FIELDS}
+    checks = {name: typed_field(name, F.col("_fields")[name]) for name, _ in HIT_FILE_FIELDS}
     reason = (
         F.when(F.col("_layout").isNotNull(), F.lit(None).cast("string"))
         .when(F.col("_fields")[CORRUPT_COLUMN].isNotNull(), F.lit("field_count"))

@@ -6,6 +6,7 @@ import datetime
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.plans import ingest, job, report, sketches
@@ -115,7 +116,7 @@ def test_daily_reports_write_one_folder_per_day(spark, small_folder, tmp_path):
     start = (last_day - datetime.date(1970, 1, 1)).days * 86400
     job.daily_search_revenue_reports(hits.where(F.col("hit_time_gmt") >= start), str(tmp_path)).collect()
     after = {p.name: p.stat().st_mtime_ns for p in tmp_path.iterdir()}
-    changed = {name for name in after if after[name] != before.get(name)}
+    changed = {name for name in after if after[name] != before.get(name) and not name.startswith("_")}
     assert changed == {f"{last_day.isoformat()}_SearchKeywordPerformance.tsv"}
 
 
@@ -141,6 +142,19 @@ def test_report_set_is_replaced_as_a_whole(spark, tmp_path):
     assert [p.name for p in (tmp_path / "2026-03-05_weekly").iterdir() if p.is_dir()] == ["one"]
 
 
+def test_a_failed_job_leaves_the_old_report(spark, tmp_path):
+    columns = "search_engine_domain string, search_keyword string, revenue string"
+    write_report(spark.createDataFrame([("a", "b", "1.00")], columns), str(tmp_path), "2026-03-05")
+    broken = spark.range(20).repartition(4).select(
+        F.lit("x").alias("search_engine_domain"), F.lit("y").alias("search_keyword"),
+        F.when(F.col("id") == 13, F.raise_error(F.lit("made to fail"))).otherwise("2.00").alias("revenue"),
+    )
+    with pytest.raises(Exception, match="made to fail"):
+        write_report(broken, str(tmp_path), "2026-03-05")
+    assert [tuple(r) for r in read_report(spark, report_path(str(tmp_path), "2026-03-05")).collect()] == [("a", "b", "1.00")]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_ingest_keeps_names_that_look_like_numbers(spark, small_folder, tmp_path):
     lines = tables.hit_lines(spark, small_folder)
     one = lines.where(F.col("file_name") == lines.agg(F.min("file_name")).first()[0]).withColumn("file_name", F.lit("0007"))
