@@ -7,9 +7,26 @@ import decimal
 import duckdb
 import pytest
 
-from clicktrail.plans import hits, ingest, job, journeys, models, report, rollups, sketches, visits
+from clicktrail.plans import (
+    hits,
+    ingest,
+    job,
+    journeys,
+    keyword_job,
+    models,
+    quarantine,
+    report,
+    rollups,
+    sketches,
+    trends,
+    visits,
+)
 
 CASES = {
+    "keyword_performance_job": (keyword_job.keyword_performance_job_from_tables, keyword_job.KEYWORD_PERFORMANCE_JOB_SQL),
+    "quarantine_replay": (quarantine.quarantine_replay_from_tables, quarantine.QUARANTINE_REPLAY_SQL),
+    "keyword_revenue_trend": (trends.keyword_revenue_trend_from_tables, trends.KEYWORD_REVENUE_TREND_SQL),
+    "engine_cohort_revenue": (trends.engine_cohort_revenue_from_tables, trends.ENGINE_COHORT_REVENUE_SQL),
     "search_revenue_report": (report.search_revenue_report_from_tables, report.SEARCH_REVENUE_REPORT_SQL),
     "search_revenue_report_text": (report.search_revenue_report_text_from_tables, report.SEARCH_REVENUE_REPORT_TEXT_SQL),
     "report_columns": (report.report_columns_from_tables, report.REPORT_COLUMNS_SQL),
