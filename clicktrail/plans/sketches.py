@@ -1,14 +1,13 @@
 """Approximate and heavy-hitter summaries in bounded memory per task.
 
-Each is one grouped aggregate.  Spark merges partial states map-side (HyperLogLog++
-sketches for distinct counts, quantile summaries for percentiles, counters for
-frequencies), so memory per task is bounded by the sketch or by the number of groups a
-task holds, and the largest visitor or keyword is one row after the map side.
+Each is one grouped aggregate.  Spark merges partial states map-side: HyperLogLog++ sketches
+for distinct counts, quantile summaries for percentiles, and frequent-item sketches for the
+commonest keywords and visitors, whose size does not grow with the number of different ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.functions.url import referrer_domain, search_keyword
@@ -23,22 +22,35 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
 HOT_SHARE = 0.01
+# Values are dealt to this many sketches by a hash, each of which tracks a bounded number of
+# them.  A count is then too high by less than 3.5 / 8192 of the rows of its sketch.
+SKETCHES, TRACKED = 16, 8192
+# Values taken from each sketch before they are ranked together.
+LISTED = 1000
 
 
-def approx_top_keywords(hits: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
-    """The ``k`` most frequent lower-cased keywords over distinct hits, with their counts.
+def frequent_values(rows: DataFrame, column: str) -> DataFrame:
+    """The most frequent values of ``column``, NULL being one, as ``column``, ``hits`` and ``total``.
 
-    Counting is an exact grouped count (partial aggregation keeps memory per task bounded
-    by the keywords it sees); the top ``k`` is a bounded ordered take.
+    ``hits`` is an estimate and ``total`` the number of rows.  Rare values may be missing, or be
+    listed too high, within the error of the sketch; with few different values all is exact.
     """
-    counts = (
+    dealt = rows.groupBy(F.pmod(F.xxhash64(column), F.lit(SKETCHES)).alias("sketch")).agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(`{column}`, {LISTED}, {TRACKED})").alias("top")
+    )
+    # At most one row for each sketch is left here.
+    counted = dealt.select(F.sum("rows").over(Window.partitionBy()).alias("total"), "top")
+    return counted.select("total", F.inline("top")).select(F.col("item").alias(column), F.col("count").alias("hits"), "total")
+
+
+def approx_top_keywords(hits: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
+    """The ``k`` most frequent lower-cased keywords over distinct hits, with their estimated counts."""
+    keywords = (
         distinct_hits(hits, ["referrer"])
         .select(F.lower(search_keyword(F.col("referrer"))).alias("keyword"))
         .where(F.col("keyword").isNotNull())
-        .groupBy("keyword")
-        .agg(F.count(F.lit(1)).alias("hits"))
     )
-    return counts.orderBy(F.desc("hits"), F.asc("keyword")).limit(k)
+    return frequent_values(keywords, "keyword").select("keyword", "hits").orderBy(F.desc("hits"), F.asc("keyword")).limit(k)
 
 
 def approx_distinct_visitors_by_domain(hits: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -73,14 +85,13 @@ def _visitor_hits(hits: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_visitors(hits: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """Visitors holding at least ``share`` of all distinct hits, with their hit counts.
+    """Visitors holding at least ``share`` of all distinct hits, with their estimated hit counts.
 
-    The total comes from the same per-visitor aggregate, so Spark reuses its shuffle and
-    the hits are read once.
+    Estimates are never too low, so none is missed; one that is up to half a thousandth of all
+    hits short of the share may be listed too.
     """
-    per_visitor = _visitor_hits(hits)
-    total = per_visitor.agg(F.sum("hits")).scalar()
-    return per_visitor.where(F.col("hits") >= total * F.lit(share)).select("ip", "hits")
+    found = frequent_values(distinct_hits(hits, ["ip"]).select("ip"), "ip")
+    return found.where(F.col("hits") >= F.col("total") * F.lit(share)).select("ip", "hits")
 
 
 def hot_visitors(hits: DataFrame, share: float = HOT_SHARE) -> DataFrame:

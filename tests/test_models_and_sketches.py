@@ -112,3 +112,16 @@ def test_top_keywords_cover_all_heavy_keywords(spark, small_folder):
     hits = tables.hits(spark, small_folder)
     got = sketches.approx_top_keywords(hits).collect()
     assert len(got) <= 20 and [r.hits for r in got] == sorted((r.hits for r in got), reverse=True)
+
+
+def test_frequent_values_stay_within_their_error(spark, monkeypatch):
+    # Far more different values than the sketches track; a few are common, NULL among them.
+    monkeypatch.setattr(sketches, "TRACKED", 512)
+    monkeypatch.setattr(sketches, "LISTED", 512)
+    common = F.when(F.col("id") % 50 == 0, None).when(F.col("id") % 20 < 3, F.concat(F.lit("hot"), F.col("id") % 20))
+    rows = spark.range(200_000).select(F.when(F.col("id") % 50 > 0, F.coalesce(common, F.col("id").cast("string"))).alias("v"))
+    exact = {r.v: r["count"] for r in rows.groupBy("v").count().where("count > 1000").collect()}
+    found = {r.v: r.hits for r in sketches.frequent_values(rows, "v").collect()}
+    assert len(exact) == 4 and sketches.frequent_values(rows, "v").first().total == 200_000
+    assert all(n <= found[v] <= n + 200_000 * 3.5 / 512 for v, n in exact.items())
+    assert max((n for v, n in found.items() if v not in exact), default=0) <= 200_000 * 3.5 / 512

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.plans.ingest import ingest_hit_files
+from clicktrail.plans.keyword_job import main, run_keyword_performance_job
 from clicktrail.plans.quarantine import repaired_lines, replay_quarantine
 from clicktrail.plans.restatements import report_restatements
 from clicktrail.sources import tables
@@ -87,3 +88,16 @@ def test_replay_adds_each_hit_once(spark, small_folder, tmp_path):
     clean = spark.read.parquet(f"{out}/clean_hits")
     assert clean.count() == before + repaired == clean.select("file_name", "line_no").distinct().count()
     assert spark.read.parquet(f"{out}/quarantine").count() == left
+
+
+def test_a_resent_file_changes_nothing_in_the_keyword_report(spark, small_folder, tmp_path):
+    lines, files, hosts = (f(spark, small_folder) for f in (tables.hit_lines, tables.feed_files, tables.own_hosts))
+    first = run_keyword_performance_job(lines, files, hosts, str(tmp_path), "2026-03-31").collect()
+    name = lines.where("file_name not like '%resend%'").agg(F.max("file_name")).first()[0]
+    again = lines.unionAll(lines.where(F.col("file_name") == name).withColumn("file_name", F.lit("a_second_name.tsv")))
+    assert run_keyword_performance_job(again, files, hosts, str(tmp_path), "2026-03-31").collect() == first and first
+    written = {p.name for p in tmp_path.iterdir()}
+    assert written == {"2026-03-31_SearchKeywordPerformance.tsv", "2026-03-31_quarantine", "2026-03-31_delivery_gaps", "_replaced"}
+    main(["--source", small_folder, "--target", str(tmp_path / "cli"), "--run-date", "2026-03-30"])
+    text = spark.read.text(str(tmp_path / "cli" / "2026-03-30_SearchKeywordPerformance.tsv"))
+    assert text.where("value = 'Search Engine Domain\\tSearch Keyword\\tPurchases\\tRevenue'").count() >= 1
