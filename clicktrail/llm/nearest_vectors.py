@@ -48,8 +48,7 @@ def _with_distances(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> It
         squares = (vectors**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * vectors @ pivots.T
         table = np.sqrt(np.maximum(squares, 0))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("vec_id"), batch.column("vector"), pa.array(table.tolist(), pa.list_(pa.float64()))],
-            names=["vec_id", "vector", "distances"],
+            [*batch.columns, pa.array(table.tolist(), pa.list_(pa.float64()))], names=[*batch.schema.names, "distances"]
         )
 
 
@@ -63,20 +62,20 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 def _search(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k best candidates of one block for every query of another."""
-    ids = rows["vec_id"].to_numpy()
-    vectors, table = np.stack(rows["vector"]), np.stack(rows["distances"]).T.astype(np.float32, order="C")
+    ids, keys = rows["vec_id"].to_numpy(), rows["row"].to_numpy()
+    vectors, table = np.stack(rows["vector"]), np.ascontiguousarray(np.stack(rows["distances"]).T)
     norms = (vectors**2).sum(axis=1)
-    apart, difference = np.empty((2, len(ids)), dtype=np.float32)
+    apart, difference = np.empty((2, len(ids)))
     found = []
-    for query_id, query, distances in zip(queries["vec_id"], queries["vector"], queries["distances"], strict=True):
+    for row, query_id, query, distances in queries[["row", "vec_id", "vector", "distances"]].itertuples(index=False):
         apart[:] = 0
-        for own, other in zip(table, distances.astype(np.float32), strict=True):
+        for own, other in zip(table, distances, strict=True):
             np.abs(np.subtract(own, other, out=difference), out=difference)
             np.maximum(apart, difference, out=apart)
         # The bound is loosened by more than rounding can do to the distances.
         sums = norms + query @ query
         bounds = (sums - apart**2) / 2 + 1e-5 * (sums + 1)
-        bounds[ids == query_id] = -np.inf
+        bounds[keys == row] = -np.inf
         best_scores, best_ids = np.empty(0), np.empty(0, dtype=ids.dtype)
         left = np.arange(len(ids))
         while len(left):
@@ -91,7 +90,7 @@ def _search(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
             best_scores, best_ids = scores[top], own[top]
             if len(best_scores) == k:
                 left = left[bounds[left] >= best_scores[-1]]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": best_ids, "score": best_scores.astype("int64")}))
+        found.append(pd.DataFrame({"row": row, "query_id": query_id, "vec_id": best_ids, "score": best_scores.astype("int64")}))
     return pd.concat(found)
 
 
@@ -100,8 +99,9 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 20) -> DataFr
 
     ``vectors`` has ``vec_id`` and ``vector``, whole numbers as doubles; ``is_query`` is an SQL
     condition on ``vec_id``.  Null vectors and ones with null or non-finite components take no
-    part, nor do rows without a vec_id and vectors of another length than most.  A query's own id is never its candidate.  Equal
-    scores go to the smaller vec_id.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
+    part, nor do rows without a vec_id and vectors of another length than most.  A query's own row is never its candidate; rows that
+    repeat a vec_id are vectors of their own, as candidates and as queries.  Equal scores go to
+    the smaller vec_id.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``; fewer than ``k`` rows if there are fewer candidates.
 
     Vectors are dealt into blocks of bounded size by a hash of their id; every block of
@@ -114,12 +114,13 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 20) -> DataFr
         return usable.selectExpr("vec_id as query_id", "1 as rank", "vec_id", "0L as score").limit(0)
     usable = usable.where(F.size("vector") == pivots.shape[1])
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-    schema = "vec_id bigint, vector array<double>, distances array<double>"
+    schema = "row bigint, vec_id bigint, vector array<double>, distances array<double>"
+    usable = usable.select(F.monotonically_increasing_id().alias("row"), "vec_id", "vector")
     table = stored(usable.mapInArrow(lambda batches: _with_distances(batches, shared.value), schema), "pivot_table")
 
     def blocks(df: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
         count = -(-df.count() // size) or 1
-        return df.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")), count
+        return df.withColumn(name, F.pmod(F.xxhash64("row"), F.lit(count)).cast("int")), count
 
     rows, row_blocks = blocks(table, CANDIDATE_BLOCK, "i")
     queries, query_blocks = blocks(table.where(is_query), QUERY_BLOCK, "j")
@@ -128,13 +129,15 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 20) -> DataFr
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            return pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
         return _search(left, right, k)
 
-    found = queries.groupBy("i", "j").cogroup(rows.groupBy("i", "j")).applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
+    found = queries.groupBy("i", "j").cogroup(rows.groupBy("i", "j")).applyInPandas(
+        search, "row bigint, query_id bigint, vec_id bigint, score bigint"
+    )
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, k)
     return (
-        found.groupBy("query_id")
+        found.groupBy("row", "query_id")
         .agg(best.alias("best"))
         .select("query_id", F.posexplode("best").alias("place", "one"))
         .select("query_id", (F.col("place") + 1).alias("rank"), "one.vec_id", (-F.col("one.s")).alias("score"))

@@ -33,3 +33,15 @@ def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id bigint, vector array<double>")
     assert [tuple(r) for r in top_inner_products(table, "vec_id = 0").collect()] == [(0, 1, 1, 2)]
     assert top_inner_products(table.limit(0), "vec_id = 0").count() == 0
+
+
+def test_repeated_rows_are_vectors_of_their_own(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.floor(rng.normal(size=(60, 6)) * 9))] * 2 + [(60, [1e6] * 6)]
+    found = [tuple(r) for r in top_inner_products(spark.createDataFrame(rows, "vec_id bigint, vector array<double>"), "vec_id % 5 = 0").collect()]
+    want = []
+    for n, (q, query) in enumerate(rows):
+        if q % 5 == 0:
+            best = sorted((-int(np.dot(query, v)), i) for m, (i, v) in enumerate(rows) if m != n)[:20]
+            want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted(found) == sorted(want)
