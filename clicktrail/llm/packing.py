@@ -24,7 +24,7 @@ from clicktrail.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 # A task packs this many tokens at a time and takes underfull sequences over to the next.
 TOKENS_AT_ONCE = 8_000_000
-# Underfull sequences that the local search compares at a time.
+# Underfull sequences between which the local search exchanges documents.
 SEARCHED = 200
 
 
@@ -76,9 +76,8 @@ def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[i
     """Empty underfull bins by moves and exchanges that raise the sum of squared fills.
 
     Tokens only go from a bin to one at least as full, so every change raises the sum.  The
-    search ends when the bins are as few as their tokens allow, or when no change is left that
-    the ``SEARCHED`` emptiest bins could make with any other underfull one.  Unfilled bins come
-    last in the result, the fullest of them first.
+    search ends when the bins are as few as their tokens allow, or when no change is left
+    among the ``SEARCHED`` emptiest bins.
     """
 
     def fill(items: list[int]) -> int:
@@ -86,31 +85,26 @@ def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[i
 
     done = [b for b in bins if fill(b) == size]
     under = sorted((b for b in bins if fill(b) < size), key=fill)
-    # Targets are tried in blocks, the emptiest first, until all were tried since the last change.
-    first = tried = 0
-    while tried < len(under) and len(under) > -(-sum(map(fill, under)) // size):
-        first = first if first < len(under) else 0
-        block = under[first : first + SEARCHED]
-        rooms = [size - fill(b) for b in block]
-        for s, source in enumerate(under[:SEARCHED]):
-            later = s + 1 if block[0] is under[0] else 0
-            if found := _best_exchange(source, block[later:], rooms[later:], lengths):
+    changed = True
+    while changed and len(under) > -(-sum(map(fill, under)) // size):
+        changed = False
+        near = under[:SEARCHED]
+        rooms = [size - fill(b) for b in near]
+        for s, source in enumerate(near[:-1]):
+            if found := _best_exchange(source, near[s + 1 :], rooms[s + 1 :], lengths):
                 k, out, back = found
-                target = block[later + k]
+                target = near[s + 1 + k]
                 for item in out:
                     source.remove(item)
                     target.append(item)
                 if back is not None:
                     target.remove(back)
                     source.append(back)
-                done += [b for b in under if fill(b) == size]
-                under = sorted((b for b in under if 0 < fill(b) < size), key=fill)
-                tried = 0
+                changed = True
                 break
-        else:
-            first += SEARCHED
-            tried += SEARCHED
-    return done + under[::-1]
+        done += [b for b in under if fill(b) == size]
+        under = sorted((b for b in under if 0 < fill(b) < size), key=fill)
+    return done + under
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], definition: str, size: int) -> Iterator[tuple]:
@@ -156,8 +150,8 @@ def _pack(batches: Iterator[pa.RecordBatch], definition: str, size: int) -> Iter
         if tokens >= TOKENS_AT_ONCE:
             sequences = packed()
             done = [s for s in sequences if sum(len(p[3]) for p in s) == size]
-            if not done:  # nothing fits exactly: close the fuller half, which comes first
-                done = sequences[: len(sequences) // 2 + 1]
+            if not done:  # nothing fits exactly: keep only the emptier half, which comes first, open
+                done = sequences[len(sequences) // 2 :]
             closed = {id(s) for s in done}
             yield from _rows(done, number)
             number += len(done)

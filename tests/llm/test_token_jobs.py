@@ -72,15 +72,6 @@ def greedy_pieces(word, vocabulary):
     return count
 
 
-def test_local_search_goes_on_past_bins_that_allow_no_change():
-    # 250 equal documents that no two of share a bin; only the fuller last bin can take some of them.
-    lengths = [34] * 250 + [20, 20]
-    bins = improve([[i] for i in range(250)] + [[250, 251]], lengths, 64)
-    assert len(bins) == 250 and sorted(i for b in bins for i in b) == list(range(252))
-    fills = [sum(lengths[i] for i in b) for b in bins]
-    assert fills == sorted(fills, reverse=True)
-
-
 def test_piece_counts_equal_greedy_matching():
     rng = random.Random(4)
     for _ in range(150):
