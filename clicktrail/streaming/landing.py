@@ -1,30 +1,45 @@
 """The landing folder of delivered hit files, read as a stream.
 
-Each delivered file lands as one Parquet line table (``file_name``, ``line_no``,
-``line``).  Spark's file source processes files oldest first by modification time, which
-the delivery step sets to the file's landing time, and ``maxFilesPerTrigger`` = 1 makes
-every micro-batch exactly one delivered file.  A query's checkpoint records the files it
-has processed, so a restarted query resumes with the next file and never reads a file
-twice.
+Each delivered file lands as one Parquet line table (``file_name``, ``line_no``, ``line``) that
+carries its name, ``<file_name>.parquet``, in the landing folder or any folder below it.  Spark
+processes files oldest first by modification time, which the delivery step sets to the file's
+landing time, one delivered file per micro-batch.
+
+A query's checkpoint records the names of the files it has processed.  So a restarted query
+resumes with the next file, and a file that is delivered again, in whatever folder, changes
+nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def landed_lines(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame of landed lines, ``files_per_batch`` delivered files per batch."""
-    return (
+def landed_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """A streaming DataFrame of landed lines, one delivered file per batch and each file once.
+
+    A landed file that does not carry the name of the delivered one stops the query, because
+    its copies could not be told from new files.
+    """
+    lines = (
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", 1)
         .option("latestFirst", "false")
         .option("maxFileAge", "3650d")
+        .option("recursiveFileLookup", "true")
+        # Tell files apart by name alone, and do so anew for every batch.
+        .option("fileNameOnly", "true")
+        .option("maxCachedFiles", 0)
         .parquet(landing)
     )
+    landed_as = F.col("_metadata.file_name")
+    misnamed = F.raise_error(F.concat(F.lit("landed file "), landed_as, F.lit(" holds lines of "), F.col("file_name")))
+    line = F.when(landed_as == F.concat("file_name", F.lit(".parquet")), F.col("line")).otherwise(misnamed)
+    return lines.select("file_name", "line_no", line.alias("line"))
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
