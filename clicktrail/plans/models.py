@@ -6,13 +6,11 @@
 * ``markov_removal_attribution`` credits referrer domains by their removal effect in a
   first-order Markov chain of visitor paths.  Paths are never materialised: touches are
   numbered with the chunked scan and consecutive touches are paired by an equi-join on
-  (visitor, number); only the aggregated transition counts (one row per channel pair)
-  reach the driver for the small absorbing-chain solve.
+  (visitor, number); the chain is solved by joins over its transition table.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -29,6 +27,7 @@ from clicktrail.operators.joins import broadcast_if_small
 from clicktrail.operators.visitor_scan import SUM, Running
 from clicktrail.plans.duckdb_sql import attributed_cte
 from clicktrail.schema import CART, CHECKOUT, PRODUCT_VIEW, PURCHASE
+from clicktrail.session import work_table
 from clicktrail.sources import tables
 
 TRAIN_LAST_DAY = 21
@@ -222,25 +221,24 @@ def channel_transitions(hits: DataFrame, own_hosts: DataFrame, **scan) -> DataFr
     )
 
 
-def _conversion_probability(states: list[str], counts: dict[tuple[str, str], int], removed: str | None) -> float:
-    """Probability of reaching conversion from start; a removed channel leads to null."""
-    transient = [s for s in states if s not in (CONVERSION, NULL) and s != removed]
-    index = {s: i for i, s in enumerate(transient)}
-    q = np.zeros((len(transient), len(transient)))
-    r = np.zeros(len(transient))
-    out_totals: dict[str, int] = {}
-    for (src, _), n in counts.items():
-        out_totals[src] = out_totals.get(src, 0) + n
-    for (src, dst), n in counts.items():
-        if src not in index:
-            continue
-        total = out_totals[src]
-        if dst in index:
-            q[index[src], index[dst]] += n / total
-        elif dst == CONVERSION:
-            r[index[src]] += n / total
-    absorbed = np.linalg.solve(np.eye(len(transient)) - q, r)
-    return float(absorbed[index[START]]) if START in index else 0.0
+def expected_visits(steps: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """How often a walk from each channel is expected to visit each channel, its start included.
+
+    ``steps`` has the chance ``p`` of going on from channel ``a`` to channel ``b``.  Each round
+    doubles the number of steps that are counted, so the rounds grow with the logarithm of the
+    longest walks.  Rounds end when less than ``tolerance`` of every walk is still under way.
+    """
+    channels = steps.select("a").union(steps.select("b")).distinct()
+    start = channels.select(F.lit(True).alias("visits"), "a", F.col("a").alias("b"), F.lit(1.0).alias("p"))
+    both = work_table(start.unionByName(steps.select(F.lit(False).alias("visits"), "a", "b", "p")), "channel_walks")
+    while True:
+        ahead = both.where(~F.col("visits")).select("a", "b", "p")
+        if (ahead.groupBy("a").agg(F.sum("p").alias("left")).agg(F.max("left")).first()[0] or 0.0) < tolerance:
+            return both.where("visits").select("a", "b", "p")
+        further = both.alias("x").join(ahead.alias("y"), F.col("x.b") == F.col("y.a"))
+        further = further.select("visits", "x.a", "y.b", (F.col("x.p") * F.col("y.p")).alias("p"))
+        counted = both.where("visits").unionByName(further).groupBy("visits", "a", "b").agg(F.sum("p").alias("p"))
+        both = work_table(counted, "channel_walks")
 
 
 def markov_removal_attribution(hits: DataFrame, own_hosts: DataFrame, **scan) -> DataFrame:
@@ -249,20 +247,44 @@ def markov_removal_attribution(hits: DataFrame, own_hosts: DataFrame, **scan) ->
     ``removal_effect`` is the relative drop in the chain's conversion probability when the
     channel is removed; ``credited_conversions`` shares the observed conversions in
     proportion to removal effects.
+
+    What is lost without a channel are the conversions whose path visits it.  Split at their
+    last visit, these are the visits to the channel times the chance of converting from there
+    without coming back, which is the chance of converting at all over the expected visits of
+    a walk from the channel to itself.
     """
-    spark = hits.sparkSession
-    rows = channel_transitions(hits, own_hosts, **scan).collect()
-    counts = {(r.from_state, r.to_state): r.transitions for r in rows}
-    states = sorted({s for pair in counts for s in pair})
-    channels = [s for s in states if s not in (START, CONVERSION, NULL)]
-    conversions = sum(n for (_, dst), n in counts.items() if dst == CONVERSION)
-    base = _conversion_probability(states, counts, None)
-    effects = {c: (1.0 - _conversion_probability(states, counts, c) / base) if base > 0 else 0.0 for c in channels}
-    total_effect = sum(effects.values())
-    out = [
-        (c, effects[c], conversions * effects[c] / total_effect if total_effect > 0 else 0.0) for c in channels
-    ]
-    return spark.createDataFrame(out, "channel string, removal_effect double, credited_conversions double")
+    counts = work_table(channel_transitions(hits, own_hosts, **scan), "channel_transitions")
+    left = counts.where(F.col("from_state") != START).groupBy(F.col("from_state").alias("a")).agg(
+        F.sum("transitions").alias("channel_visits"),
+        F.sum(F.when(F.col("to_state") == CONVERSION, F.col("transitions")).otherwise(0)).alias("converted"),
+    )
+    between = counts.where((F.col("from_state") != START) & ~F.col("to_state").isin(CONVERSION, NULL))
+    steps = between.join(left, F.col("from_state") == F.col("a")).select(
+        "a", F.col("to_state").alias("b"), (F.col("transitions") / F.col("channel_visits")).alias("p")
+    )
+    ends = left.select(F.col("a").alias("b"), (F.col("converted") / F.col("channel_visits")).alias("converts"))
+    alone = left.select("a", F.col("a").alias("b"), F.lit(0.0).alias("p"))
+    chances = (
+        expected_visits(steps.unionByName(alone))
+        .join(ends, "b")
+        .groupBy("a")
+        .agg(
+            F.sum(F.col("p") * F.col("converts")).alias("chance"),
+            F.sum(F.when(F.col("a") == F.col("b"), F.col("p"))).alias("own_visits"),
+        )
+    )
+    conversions = left.agg(F.sum("converted")).first()[0] or 0
+    lost = F.col("channel_visits") * F.col("chance") / F.col("own_visits")
+    effects = work_table(
+        left.join(chances, "a").select(
+            F.col("a").alias("channel"),
+            (lost / conversions if conversions else F.lit(0.0)).alias("removal_effect"),
+        ),
+        "removal_effects",
+    )
+    total = effects.agg(F.sum("removal_effect")).first()[0] or 0.0
+    credit = F.col("removal_effect") * (conversions / total if total else 0.0)
+    return effects.withColumn("credited_conversions", credit)
 
 
 # ---------------------------------------------------------------------------------------

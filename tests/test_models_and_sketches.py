@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from builders import hit_rows
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -78,6 +79,32 @@ def test_markov_transitions_match_brute_force(spark):
     assert credit["z.example"].removal_effect == 0.0
 
 
+def _conversion_chance(counts, removed=None):
+    """Solve the chain for the chance of converting; a removed channel leads nowhere."""
+    states = sorted({a for a, _ in counts} - {removed})
+    left = {s: sum(n for (a, _), n in counts.items() if a == s) for s in states}
+    steps = np.array([[counts.get((a, b), 0) / left[a] for b in states] for a in states])
+    ends = np.array([counts.get((a, models.CONVERSION), 0) / left[a] for a in states])
+    return np.linalg.solve(np.eye(len(states)) - steps, ends)[states.index(models.START)]
+
+
+def test_removal_effects_match_a_chain_solved_without_each_channel(spark, small_folder):
+    hits, own = tables.hits(spark, small_folder), tables.own_hosts(spark, small_folder)
+    counts = {(r.from_state, r.to_state): r.transitions for r in models.channel_transitions(hits, own).collect()}
+    got = {r.channel: r for r in models.markov_removal_attribution(hits, own).collect()}
+    assert got.keys() == {a for a, _ in counts} - {models.START} and len(got) > 3
+    whole = _conversion_chance(counts)
+    for channel, row in got.items():
+        assert math.isclose(row.removal_effect, 1 - _conversion_chance(counts, channel) / whole, abs_tol=1e-9)
+
+
+def test_no_touch_or_no_purchase_gives_no_credit(spark):
+    own = spark.createDataFrame([("shop.example", "primary")], "host string, role string")
+    assert models.markov_removal_attribution(hit_rows(spark, [(1, 1, "a", 1, None, None)]), own).count() == 0
+    only_looked = hit_rows(spark, [(1, 1, "a", None, None, "http://x.example/")])
+    assert models.markov_removal_attribution(only_looked, own).collect() == [("x.example", 0.0, 0.0)]
+
+
 def test_approx_distinct_visitors_within_five_percent(spark, small_folder):
     hits = tables.hits(spark, small_folder)
     approx = {r.domain: r.visitors for r in sketches.approx_distinct_visitors_by_domain(hits).collect()}
