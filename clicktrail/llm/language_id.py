@@ -89,6 +89,11 @@ class _NgramVectors:
 _ngram_vectors = cache(_NgramVectors)
 
 
+def _forget_ngrams() -> None:
+    """Free the n-gram vectors of a Python worker whose task is through."""
+    _ngram_vectors.cache_clear()
+
+
 def _ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
     """The distinct n-grams of a whole text and their counts, or None if it has no letter."""
     if not text:
@@ -132,6 +137,7 @@ def _language_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
             if (vector := text_vector(text)) is not None:
                 sums[lang] = sums.get(lang, 0) + _scaled(vector)
+    _forget_ngrams()
     yield pa.RecordBatch.from_arrays(
         [pa.array(list(sums), pa.string()), pa.array([v.astype(float).tolist() for v in sums.values()], pa.list_(pa.float64()))],
         names=["lang", "vector"],
@@ -154,6 +160,7 @@ def _training_cosines(batches: Iterator[pa.RecordBatch], sums: dict[str, np.ndar
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["lang", "variety", "cosine"]
         )
+    _forget_ngrams()
 
 
 def _least_cosines(sample: DataFrame, sums: dict[str, np.ndarray]) -> np.ndarray:
@@ -224,7 +231,8 @@ def predict_languages(texts: DataFrame, profiles: Profiles) -> DataFrame:
     Every whole text is read.  A null text, or one without a letter, is ``und`` with score 0.
     """
     shared = texts.sparkSession.sparkContext.broadcast(profiles)
-    return replace_text(texts, lambda found: _predict(found, shared.value)[:2], "lang_pred string, score double")
+    schema = "lang_pred string, score double"
+    return replace_text(texts, lambda found: _predict(found, shared.value)[:2], schema, _forget_ngrams)
 
 
 def learned_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -236,7 +244,7 @@ def learned_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     schema = "lang_pred string, score double, learned boolean"
-    return judge_rows(docs, lambda found: _predict(found, shared.value), schema)
+    return judge_rows(docs, lambda found: _predict(found, shared.value), schema, _forget_ngrams)
 
 
 def held_out(folds: int, fold: int) -> Column:

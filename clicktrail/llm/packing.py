@@ -8,7 +8,7 @@ one, wherever that fills another sequence further, so the sum of squared fills g
 from __future__ import annotations
 
 import os
-from bisect import bisect_right
+from bisect import insort
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -24,7 +24,7 @@ from clicktrail.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 # A task packs this many tokens at a time and takes underfull sequences over to the next.
 TOKENS_AT_ONCE = 8_000_000
-# Underfull sequences between which the local search exchanges documents.
+# Underfull sequences between which the local search exchanges documents first.
 SEARCHED = 200
 
 
@@ -48,36 +48,46 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def _best_exchange(
-    source: list[int], others: list[list[int]], rooms: list[int], lengths: list[int]
-) -> tuple[int, tuple[int, ...], int | None] | None:
-    """The move or exchange that fills another bin, or else fills one most.
+def _exchange(
+    bins: list[list[int]], begin: int, lengths: list[int], size: int
+) -> tuple[int, int, tuple[int, ...], int | None] | None:
+    """A move or exchange from the first bin that has one, at ``begin`` or later, to a later bin.
 
-    Returns the place of that bin, the items it gets and the item it gives back, if any.
+    It fills that bin if any can be filled, or else fills one most.  Returns the places of both
+    bins, the items to hand over and the item to give back, if any.
     """
-    offers: dict[int, tuple[int, ...]] = {}
-    for n, a in enumerate(source):
-        offers.setdefault(lengths[a], (a,))
-        for b in source[n + 1 :]:
-            offers.setdefault(lengths[a] + lengths[b], (a, b))
-    totals = sorted(offers)
-    best, best_value = None, (False, 0)
-    for k, (other, room) in enumerate(zip(others, rooms, strict=True)):
-        for back in [None, *other]:
-            own = 0 if back is None else lengths[back]
-            i = bisect_right(totals, own + room) - 1
-            gain = totals[i] - own if i >= 0 else 0
-            if gain > 0 and (gain == room, gain) > best_value:
-                best, best_value = (k, offers[totals[i]], back), (gain == room, gain)
-    return best
+    places, backs, own, rooms = [], [], [], []
+    for place, items in enumerate(bins[begin:], begin):
+        held = [lengths[i] for i in items]
+        places += [place] * (len(items) + 1)
+        backs += [None, *items]
+        own += [0, *held]
+        rooms += [size - sum(held)] * (len(items) + 1)
+    returned, room = np.array(own), np.array(rooms)
+    later = 0
+    for s, source in enumerate(bins[begin:-1], begin):
+        later += len(source) + 1
+        offers: dict[int, tuple[int, ...]] = {}
+        for n, a in enumerate(source):
+            offers.setdefault(lengths[a], (a,))
+            for b in source[n + 1 :]:
+                offers.setdefault(lengths[a] + lengths[b], (a, b))
+        totals = np.array([0, *sorted(offers)])
+        gains = totals[np.searchsorted(totals, returned[later:] + room[later:], "right") - 1] - returned[later:]
+        best = int(np.argmax(gains + size * ((gains == room[later:]) & (gains > 0))))
+        if gains[best] > 0:
+            out = offers[int(gains[best] + returned[later + best])]
+            return s, places[later + best], out, backs[later + best]
+    return None
 
 
 def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
     """Empty underfull bins by moves and exchanges that raise the sum of squared fills.
 
     Tokens only go from a bin to one at least as full, so every change raises the sum.  The
-    search ends when the bins are as few as their tokens allow, or when no change is left
-    among the ``SEARCHED`` emptiest bins.
+    search begins with the ``SEARCHED`` emptiest bins and takes in more whenever these allow no
+    change.  It ends when the bins are as few as their tokens allow, or when no change is left
+    between any two bins.  Full bins come first, the others from the emptiest on.
     """
 
     def fill(items: list[int]) -> int:
@@ -85,25 +95,30 @@ def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[i
 
     done = [b for b in bins if fill(b) == size]
     under = sorted((b for b in bins if fill(b) < size), key=fill)
-    changed = True
-    while changed and len(under) > -(-sum(map(fill, under)) // size):
-        changed = False
-        near = under[:SEARCHED]
-        rooms = [size - fill(b) for b in near]
-        for s, source in enumerate(near[:-1]):
-            if found := _best_exchange(source, near[s + 1 :], rooms[s + 1 :], lengths):
-                k, out, back = found
-                target = near[s + 1 + k]
-                for item in out:
-                    source.remove(item)
-                    target.append(item)
-                if back is not None:
-                    target.remove(back)
-                    source.append(back)
-                changed = True
-                break
-        done += [b for b in under if fill(b) == size]
-        under = sorted((b for b in under if 0 < fill(b) < size), key=fill)
+    tokens = sum(map(fill, under))
+    reach, begin = SEARCHED, 0
+    while len(under) > -(-tokens // size):
+        if found := _exchange(under[:reach], begin, lengths, size):
+            begin, k, out, back = found
+            target, source = under.pop(k), under.pop(begin)
+            for item in out:
+                source.remove(item)
+                target.append(item)
+            if back is not None:
+                target.remove(back)
+                source.append(back)
+            for changed in (source, target):
+                if fill(changed) == size:
+                    done.append(changed)
+                    tokens -= size
+                elif changed:
+                    insort(under, changed, key=fill)
+        elif begin:
+            begin = 0
+        elif reach < len(under):
+            reach *= 4
+        else:
+            break
     return done + under
 
 
@@ -157,6 +172,7 @@ def _pack(batches: Iterator[pa.RecordBatch], definition: str, size: int) -> Iter
             number += len(done)
             waiting = [p for s in sequences if id(s) not in closed for p in s]
             tokens = sum(len(p[3]) for p in waiting)
+    word_tokenizer.cache_clear()  # Python workers live on and serve other jobs
     if waiting:
         yield from _rows(packed(), number)
 

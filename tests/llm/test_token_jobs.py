@@ -90,3 +90,13 @@ def test_token_counts_of_odd_texts(spark, tokenizer_file):
     assert rows[3] == (3, 5)  # hello | , | world | 's | end
     assert rows[8][0] == 900 and rows[8][1] % 900 == 0
     assert json.dumps(read_vocabulary(tokenizer_file)[:1])
+
+
+def test_search_looks_beyond_many_sequences_that_allow_no_change():
+    # Sequences of one 6 cannot help each other; two of them can take the place of the 5s, which fit together.
+    lengths = [6] * 250 + [5, 3, 5, 3]
+    bins = [[i] for i in range(250)] + [[250, 251], [252, 253]]
+    better = improve(bins, lengths, 10)
+    assert sorted(i for b in better for i in b) == list(range(254))
+    assert max(sum(lengths[i] for i in b) for b in better) <= 10
+    assert len(better) == 251
