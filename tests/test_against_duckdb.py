@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from clicktrail.plans import (
+    carts,
     hits,
     ingest,
     job,
@@ -23,6 +24,7 @@ from clicktrail.plans import (
 )
 
 CASES = {
+    "abandoned_carts": (carts.abandoned_carts_from_tables, carts.ABANDONED_CARTS_SQL),
     "keyword_performance_job": (keyword_job.keyword_performance_job_from_tables, keyword_job.KEYWORD_PERFORMANCE_JOB_SQL),
     "quarantine_replay": (quarantine.quarantine_replay_from_tables, quarantine.QUARANTINE_REPLAY_SQL),
     "keyword_revenue_trend": (trends.keyword_revenue_trend_from_tables, trends.KEYWORD_REVENUE_TREND_SQL),
