@@ -14,12 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.product import TOTAL_TYPE, lenient_amount, own_revenue
+from clicktrail.functions.strings import blank_to_null
+from clicktrail.functions.url import referrer_domain, search_keyword
 from clicktrail.operators.attribution import landed_hit_order, scan_visitors
+from clicktrail.operators.dedup import distinct_hits
 from clicktrail.operators.enrich import attribution_inputs
+from clicktrail.operators.joins import broadcast_if_small
 from clicktrail.operators.visitor_scan import FIRST, LAST, PRIOR, SUM, Running, running_values
-from clicktrail.plans.duckdb_sql import HIT_VALUES_CTE, OWN_REVENUE_SQL
+from clicktrail.plans.duckdb_sql import HIT_VALUES_CTE, OWN_REVENUE_SQL, hit_values_cte
 from clicktrail.plans.rollups import visitors_count
 from clicktrail.schema import PURCHASE
+from clicktrail.session import work_table
 from clicktrail.sources import tables
 
 VISIT_GAP_SECONDS = 1800
@@ -81,6 +86,45 @@ def returning_visitor_revenue(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECO
     )
 
 
+def landing_page_performance(
+    hits: DataFrame, own_hosts: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, **scan
+) -> DataFrame:
+    """What visits that begin with an external search bring, per keyword and landing page.
+
+    Counts visits, those of a single hit (bounces) and those with a purchase, and totals the
+    purchases' own revenue.  A keyword's case does not matter; a blank page name is NULL.
+    """
+    columns = ["ip", "hit_time_gmt", "event_list", "product_list", "referrer", "pagename"]
+    seen = work_table(distinct_hits(hits, columns), "landing_pages")
+    bought = F.col("event_list") == PURCHASE
+    visits = (
+        numbered_visits(seen, gap_seconds, **scan)
+        .groupBy("ip", "visit_no")
+        .agg(
+            F.min(F.struct("hit_time_gmt", "hit_id", "referrer", "pagename")).alias("first"),
+            F.count(F.lit(1)).alias("hits"),
+            F.count_if(bought).alias("bought"),
+            F.sum(F.when(bought, own_revenue(F.col("product_list")))).alias("revenue"),
+        )
+        .select(
+            F.lower(referrer_domain(F.col("first.referrer"))).alias("host"),
+            F.lower(search_keyword(F.col("first.referrer"))).alias("keyword"),
+            blank_to_null(F.col("first.pagename")).alias("landing_page"),
+            "hits",
+            "bought",
+            "revenue",
+        )
+        .where("host is not null and keyword is not null")
+    )
+    own = broadcast_if_small(own_hosts.select(F.lower("host").alias("host")).distinct())
+    return visits.join(own, "host", "left_anti").groupBy("keyword", "landing_page").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(F.col("hits") == 1).alias("bounces"),
+        F.count_if(F.col("bought") > 0).alias("buying_visits"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(TOTAL_TYPE).alias("revenue"),
+    )
+
+
 def visit_revenue_report_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return visit_revenue_report(tables.hits(spark, folder))
 
@@ -89,9 +133,11 @@ def returning_visitor_revenue_from_tables(spark: SparkSession, folder: str) -> D
     return returning_visitor_revenue(tables.hits(spark, folder))
 
 
-_VISITS_CTE = (
-    HIT_VALUES_CTE
-    + """,
+def landing_page_performance_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_page_performance(tables.hits(spark, folder), tables.own_hosts(spark, folder))
+
+
+_NUMBERED_VISITS = """,
 gaps AS (
   SELECT *, CASE WHEN lag(hit_time_gmt) OVER (PARTITION BY ip ORDER BY hit_time_gmt, hit_id) IS NULL
                    OR hit_time_gmt - lag(hit_time_gmt) OVER (PARTITION BY ip ORDER BY hit_time_gmt, hit_id) > 1800
@@ -103,7 +149,7 @@ visits AS (
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit_no
   FROM gaps
 )"""
-)
+_VISITS_CTE = HIT_VALUES_CTE + _NUMBERED_VISITS
 
 VISIT_REVENUE_REPORT_SQL = (
     "WITH"
@@ -133,3 +179,24 @@ SELECT CASE WHEN visit_no = 1 THEN 'first_visit' ELSE 'returning' END AS visit_k
        CAST(sum(own_revenue) AS DECIMAL(28,2)) AS revenue
 FROM p GROUP BY 1"""
 )
+
+LANDING_PAGE_PERFORMANCE_SQL = (
+    "WITH seen AS (SELECT DISTINCT hit_id, ip, hit_time_gmt, event_list, product_list, referrer, pagename FROM hits),"
+    + hit_values_cte("seen")
+    + _NUMBERED_VISITS
+    + f""",
+placed AS (
+  SELECT *, {OWN_REVENUE_SQL} AS own_revenue,
+    row_number() OVER (PARTITION BY ip, visit_no ORDER BY hit_time_gmt, hit_id) AS place,
+    count(*) OVER (PARTITION BY ip, visit_no) AS hits,
+    count(*) FILTER (WHERE event_list = {PURCHASE}) OVER (PARTITION BY ip, visit_no) AS bought,
+    sum(own_revenue) FILTER (WHERE event_list = {PURCHASE}) OVER (PARTITION BY ip, visit_no) AS revenue_in_visit
+  FROM visits)
+SELECT lower(keyword) AS keyword, nullif(pagename, '') AS landing_page, count(*) AS visits,
+  count(*) FILTER (WHERE hits = 1) AS bounces, count(*) FILTER (WHERE bought > 0) AS buying_visits,
+  CAST(coalesce(sum(revenue_in_visit), 0) AS DECIMAL(28,2)) AS revenue
+FROM placed
+WHERE place = 1 AND keyword IS NOT NULL AND domain IS NOT NULL
+  AND lower(domain) NOT IN (SELECT lower(host) FROM own_hosts)
+GROUP BY 1, 2"""
+)

@@ -24,6 +24,7 @@ from clicktrail.plans import (
 )
 
 CASES = {
+    "landing_page_performance": (visits.landing_page_performance_from_tables, visits.LANDING_PAGE_PERFORMANCE_SQL),
     "abandoned_carts": (carts.abandoned_carts_from_tables, carts.ABANDONED_CARTS_SQL),
     "keyword_performance_job": (keyword_job.keyword_performance_job_from_tables, keyword_job.KEYWORD_PERFORMANCE_JOB_SQL),
     "quarantine_replay": (quarantine.quarantine_replay_from_tables, quarantine.QUARANTINE_REPLAY_SQL),
