@@ -180,45 +180,32 @@ def write_delivered_hits_dedup(lines: DataFrame, feed_files: DataFrame, path: st
 def ingest_hit_files(lines: DataFrame, out_dir: str) -> DataFrame:
     """Ingest delivered files not yet ingested into tables under ``out_dir``.
 
-    Writes ``clean_hits`` (partitioned by file, replaced per file, so re-ingesting a file
-    after a failure cannot duplicate it), ``quarantine`` (corrupt lines with the rule they
-    break) and ``ingested_files`` (per-file clean and corrupt counts, written last; a file
-    listed there is skipped on later runs).  Returns the whole clean hits table.
+    Writes ``clean_hits``, ``quarantine`` (corrupt lines with the rule they break) and
+    ``ingested_files`` (per-file clean and corrupt counts, written last; a file listed there is
+    skipped on later runs).  The first two are partitioned by ``ingest``, the number of the run:
+    one that follows a failed run has the same number and replaces what that left.  Returns the
+    whole clean hits table.
     """
     spark = lines.sparkSession
     done_path = f"{out_dir}/ingested_files"
     clean_path = f"{out_dir}/clean_hits"
-    quarantine_path = f"{out_dir}/quarantine"
     done = tables.read_if_present(spark, done_path)
     pending = lines if done is None else lines.join(done.select("file_name"), "file_name", "left_anti")
+    number = 1 + ((done.agg(F.max("ingest")).first()[0] or 0) if done is not None else 0)
     parsed = parse_hit_lines(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (
-            parsed.where(F.col("kind") == CLEAN)
-            .select("file_name", "line_no", *HIT_FILE_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(clean_path)
-        )
-        (
-            parsed.where(F.col("kind") == CORRUPT)
-            .select("file_name", "line_no", "reason", F.col("line").alias("raw"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(quarantine_path)
-        )
+        clean = parsed.where(F.col("kind") == CLEAN).select("file_name", "line_no", *HIT_FILE_COLUMNS)
+        clean.write.mode("overwrite").parquet(f"{clean_path}/ingest={number}")
+        corrupt = parsed.where(F.col("kind") == CORRUPT).select("file_name", "line_no", "reason", F.col("line").alias("raw"))
+        corrupt.write.mode("overwrite").parquet(f"{out_dir}/quarantine/ingest={number}")
         counts = parsed.groupBy("file_name").agg(
             F.count_if(F.col("kind") == CLEAN).alias("clean_rows"),
             F.count_if(F.col("kind") == CORRUPT).alias("corrupt_rows"),
         )
-        counts.write.mode("append").parquet(done_path)
+        counts.withColumn("ingest", F.lit(number)).write.mode("append").parquet(done_path)
     finally:
         parsed.unpersist()
-    # With a schema of its own, a file named 0007 does not come back as the number 7.
-    schema = parsed.select("line_no", *HIT_FILE_COLUMNS, "file_name").schema
-    return spark.read.schema(schema).parquet(clean_path).select("file_name", "line_no", *HIT_FILE_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(clean_path).select(*clean.columns)
 
 
 # ---------------------------------------------------------------------------------------

@@ -21,7 +21,8 @@ from clicktrail.sources.hit_files import field_texts, line_text, typed_field
 
 DECIMAL_TIME = r"^([+-]?[0-9]+)\.[0-9]+$"
 SEVERAL_CODES = r"^[+-]?[0-9]+(,[+-]?[0-9]+)+$"
-QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "raw")
+# Repaired hits lie in a part of their own in the clean hits table; ingests count from 1.
+REPAIRED = "ingest=0"
 
 
 def repaired_lines(quarantine: DataFrame) -> DataFrame:
@@ -67,14 +68,16 @@ def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     left of it.  So a run that follows one stopped in between adds no hit twice.
     """
     clean_path, quarantine_path = f"{folder}/clean_hits", f"{folder}/quarantine"
-    schema = "line_no bigint, reason string, raw string, file_name string"
+    schema = "file_name string, line_no bigint, reason string, raw string, ingest int"
     held = spark.read.schema(schema).parquet(quarantine_path)
     repaired = work_table(repaired_lines(held), "repaired_lines")
+    if repaired.isEmpty():
+        return repaired
     present = spark.read.schema("line_no bigint, file_name string").parquet(clean_path)
     added = repaired.join(present, ["file_name", "line_no"], "left_anti")
-    added.write.mode("append").partitionBy("file_name").parquet(clean_path)
-    left = held.join(repaired.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti").select(*QUARANTINE_COLUMNS)
-    replace_folder(spark, quarantine_path, lambda staged: left.write.partitionBy("file_name").parquet(staged))
+    added.write.mode("append").parquet(f"{clean_path}/{REPAIRED}")
+    left = held.join(repaired.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti").select(*held.columns)
+    replace_folder(spark, quarantine_path, lambda staged: left.write.partitionBy("ingest").parquet(staged))
     return repaired
 
 

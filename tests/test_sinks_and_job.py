@@ -159,3 +159,10 @@ def test_ingest_keeps_names_that_look_like_numbers(spark, small_folder, tmp_path
     lines = tables.hit_lines(spark, small_folder)
     one = lines.where(F.col("file_name") == lines.agg(F.min("file_name")).first()[0]).withColumn("file_name", F.lit("0007"))
     assert {r.file_name for r in ingest.ingest_hit_files(one, str(tmp_path)).collect()} == {"0007"}
+
+
+def test_many_delivered_files_are_ingested_into_few(spark, tmp_path):
+    # Made-up lines of two hundred small files; the second line of each is damaged.
+    lines = spark.range(600).selectExpr("concat('f', id div 3, '.tsv') AS file_name", "id % 3 + 1 AS line_no", "repeat('\t', 11 - int(id % 3 = 1)) AS line")
+    assert ingest.ingest_hit_files(lines, str(tmp_path)).count() == 200
+    assert len(list(tmp_path.rglob("*.parquet"))) < 100
