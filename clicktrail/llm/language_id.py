@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm.storage import judge_rows, replace_text, stored
-from clicktrail.operators.ranking import top_k_per_group
+from clicktrail.operators.joins import broadcast_if_small
 from clicktrail.sources.tables import read_table
 
 DIMENSIONS = 1024
@@ -26,7 +26,6 @@ DIMENSIONS = 1024
 # one alphabet, which lie together, differ.  Code 0 is any run of other characters.
 OTHER_LETTERS = 69
 CODES = 27 + OTHER_LETTERS
-TRAINING_TEXTS = 1500
 UNKNOWN = "und"
 # A text is in a learned language if its cosine is at least two thirds of what 95 of 100
 # training texts of its variety reach; fewer texts than this many set no limit.
@@ -134,9 +133,9 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
 def _language_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
+        for lang, text, copies in zip(*(batch.column(c).to_pylist() for c in ("lang", "text", "copies")), strict=True):
             if (vector := text_vector(text)) is not None:
-                sums[lang] = sums.get(lang, 0) + _scaled(vector)
+                sums[lang] = sums.get(lang, 0) + _scaled(vector) / copies
     _forget_ngrams()
     yield pa.RecordBatch.from_arrays(
         [pa.array(list(sums), pa.string()), pa.array([v.astype(float).tolist() for v in sums.values()], pa.list_(pa.float64()))],
@@ -148,27 +147,30 @@ def _training_cosines(batches: Iterator[pa.RecordBatch], sums: dict[str, np.ndar
     """Cosines of training texts, and of ever longer beginnings of them, with the rest of their language."""
     for batch in batches:
         rows = []
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            if (whole := text_vector(text)) is None:
+        for lang, text, key in zip(*(batch.column(c).to_pylist() for c in ("lang", "text", "hash")), strict=True):
+            if (found := _ngrams(text)) is None:
                 continue
+            whole = _bundled(*found)
             rest = _scaled(sums[lang] - _scaled(whole))
-            for length in [*(2**k for k in range(3, len(text).bit_length()) if 2**k < len(text)), len(text)]:
+            rows.append((lang, key, len(text), _variety(found[1]), float(rest @ _scaled(whole))))
+            for length in (2**k for k in range(3, len(text).bit_length()) if 2**k < len(text)):
                 if (found := _ngrams(text[:length])) is not None:
-                    rows.append((lang, _variety(found[1]), float(rest @ _scaled(_bundled(*found)))))
-        columns = list(zip(*rows, strict=True)) or [()] * 3
-        types = (pa.string(), pa.int32(), pa.float64())
+                    rows.append((lang, key, length, _variety(found[1]), float(rest @ _scaled(_bundled(*found)))))
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        types = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.float64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["lang", "variety", "cosine"]
+            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["lang", "hash", "length", "variety", "cosine"]
         )
     _forget_ngrams()
 
 
-def _least_cosines(sample: DataFrame, sums: dict[str, np.ndarray]) -> np.ndarray:
+def _least_cosines(texts: DataFrame, sums: dict[str, np.ndarray]) -> np.ndarray:
     """Limits by language and variety; where a language has too few texts, that of all languages."""
-    shared = sample.sparkSession.sparkContext.broadcast(sums)
-    cosines = sample.mapInArrow(
-        lambda batches: _training_cosines(batches, shared.value), "lang string, variety int, cosine double"
+    shared = texts.sparkSession.sparkContext.broadcast(sums)
+    cosines = texts.mapInArrow(
+        lambda batches: _training_cosines(batches, shared.value), "lang string, hash bigint, length bigint, variety int, cosine double"
     )
+    cosines = cosines.groupBy("lang", "hash", "length").agg(F.max("variety").alias("variety"), F.max("cosine").alias("cosine"))
     low = F.percentile_approx("cosine", LEAST_QUANTILE).alias("low")
     rows = cosines.rollup("variety", "lang").agg(low, F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS).collect()
     found = {(r["lang"], r["variety"]): max(0.0, r["low"] * LEAST_SHARE) for r in rows}
@@ -178,33 +180,32 @@ def _least_cosines(sample: DataFrame, sums: dict[str, np.ndarray]) -> np.ndarray
     return np.array([[found.get((lang, k), together[k + 1]) for k in range(VARIETIES)] for lang in sorted(sums)])
 
 
-def training_texts(labelled: DataFrame, per_language: int = TRAINING_TEXTS) -> DataFrame:
-    """At most ``per_language`` different texts of each language, chosen by a hash of the text.
+def training_texts(labelled: DataFrame) -> DataFrame:
+    """Every labelled text with its ``hash`` and the number of its ``copies`` in that language.
 
-    Only hashes are ranked, in parts of each language, so no task sorts texts; the few chosen
-    ones pick their texts, and of copies one is taken.
+    Only hashes are counted, so texts need not be shuffled to find their copies.
     """
     hashed = labelled.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("hash"), "text")
-    chosen = top_k_per_group(hashed.select("lang", "hash").distinct(), ["lang"], [F.col("hash")], per_language, tie_col="hash")
-    found = hashed.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"])
-    return found.dropDuplicates(["lang", "hash"]).select("lang", "text")
+    copies = stored(hashed.groupBy("lang", "hash").agg(F.count("*").alias("copies")).where("copies > 1"), "text_copies")
+    return hashed.join(broadcast_if_small(copies), ["lang", "hash"], "left").select(
+        "lang", "hash", "text", F.coalesce("copies", F.lit(1)).alias("copies")
+    )
 
 
-def train_profiles(labelled: DataFrame, per_language: int = TRAINING_TEXTS, limits: bool = False) -> Profiles:
-    """Learn a vector per language from ``text`` and non-null ``lang``.
+def train_profiles(labelled: DataFrame, limits: bool = False) -> Profiles:
+    """Learn a vector per language from every ``text`` with a non-null ``lang``.
 
-    ``training_texts`` chooses at most ``per_language`` texts of each language; the driver receives one vector per language and task.  With ``limits`` the same texts also
-    tell how near to its language a text has to be; without, any cosine above 0 will do.
+    Copies of a text count as one.  The driver receives one vector per language and task.  With
+    ``limits`` the same texts also tell how near to its language a text has to be; without, any
+    cosine above 0 will do.
     """
-    sample = training_texts(labelled, per_language)
-    if limits:
-        sample = stored(sample, "training_texts")
+    texts = training_texts(labelled)
     sums: dict[str, np.ndarray] = {}
-    for row in sample.mapInArrow(_language_sums, "lang string, vector array<double>").toLocalIterator():
+    for row in texts.mapInArrow(_language_sums, "lang string, vector array<double>").toLocalIterator():
         sums[row["lang"]] = sums.get(row["lang"], 0) + np.array(row["vector"])
     languages = sorted(sums)
     vectors = _scaled(np.array([sums[x] for x in languages]).reshape(-1, DIMENSIONS)).astype(np.float32)
-    least = _least_cosines(sample, sums) if limits and sums else np.zeros((len(languages), VARIETIES))
+    least = _least_cosines(texts, sums) if limits and sums else np.zeros((len(languages), VARIETIES))
     return Profiles(languages, vectors, least)
 
 

@@ -6,12 +6,13 @@ import os
 import random
 import string
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clicktrail.llm.decontamination import contained_items, without_benchmark_items
-from clicktrail.llm.language_id import languages_from_tables, predict_languages, train_profiles, training_texts
+from clicktrail.llm.language_id import languages_from_tables, predict_languages, text_vector, train_profiles, training_texts
 from clicktrail.llm.quotations import link_quotations
 from clicktrail.llm.toxicity import fit_toxicity, score_toxicity, toxicity_from_tables
 
@@ -101,8 +102,17 @@ def test_every_item_of_one_shingle_is_found(spark):
 
 def test_training_texts_are_different_and_bounded(spark):
     rows = [("en", f"text {i % 50}") for i in range(5000)] + [("de", "one"), ("de", "one"), (None, "x"), ("fr", None)]
-    chosen = training_texts(spark.createDataFrame(rows, "lang string, text string"), 20).collect()
-    assert len(chosen) == len(set(chosen)) == 21 and sum(r.lang == "en" for r in chosen) == 20
+    chosen = training_texts(spark.createDataFrame(rows, "lang string, text string")).collect()
+    assert len(chosen) == 5002 and len({(r.lang, r.text) for r in chosen}) == 51
+    assert {(r.lang, r.copies) for r in chosen} == {("en", 100), ("de", 2)}
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    texts = [f"{i:b}".replace("0", "dog ").replace("1", "cat") for i in range(2000)]
+    vectors = np.array([text_vector(t) for t in texts])
+    total = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).sum(axis=0)
+    found = train_profiles(spark.createDataFrame([("en", t) for t in texts * 2], "lang string, text string"))
+    assert np.allclose(found.vectors[0], total / np.linalg.norm(total), atol=1e-5)
 
 
 def test_quotes_order_messages(spark):
