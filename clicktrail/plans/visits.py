@@ -30,10 +30,14 @@ from clicktrail.sources import tables
 VISIT_GAP_SECONDS = 1800
 
 
-def numbered_visits(inputs: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, **scan) -> DataFrame:
+def numbered_visits(
+    inputs: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, until: str = "hit_time_gmt", **scan
+) -> DataFrame:
     """Add ``visit_no`` (1, 2, ... per visitor): a visit starts at a visitor's first hit and
-    at every hit more than ``gap_seconds`` after the previous one."""
-    with_prior = scan_visitors(inputs, [Running("_prior_time", PRIOR, F.col("hit_time_gmt"))], **scan)
+    at every hit more than ``gap_seconds`` after the previous one.
+
+    A row can stand for several hits of one visit; ``until`` has the time of the last of them."""
+    with_prior = scan_visitors(inputs, [Running("_prior_time", PRIOR, F.col(until))], **scan)
     starts = with_prior.withColumn(
         "_starts",
         (F.col("_prior_time").isNull() | (F.col("hit_time_gmt") - F.col("_prior_time") > gap_seconds)).cast("long"),
@@ -93,19 +97,34 @@ def landing_page_performance(
 
     Counts visits, those of a single hit (bounces) and those with a purchase, and totals the
     purchases' own revenue.  A keyword's case does not matter; a blank page name is NULL.
+
+    Hits are summed up per visitor and slice of time first.  A slice is too short to hold a
+    gap between visits, so only these few sums per visitor are put in order.
     """
     columns = ["ip", "hit_time_gmt", "event_list", "product_list", "referrer", "pagename"]
-    seen = work_table(distinct_hits(hits, columns), "landing_pages")
+    seen = distinct_hits(hits, columns)
+    time = F.col("hit_time_gmt")
     bought = F.col("event_list") == PURCHASE
-    visits = (
-        numbered_visits(seen, gap_seconds, **scan)
-        .groupBy("ip", "visit_no")
+    slices = (
+        seen.groupBy(
+            "ip",
+            (time - F.pmod(time, F.lit(gap_seconds + 1))).alias("slice"),
+            # A hit without a time is a visit of its own.
+            F.when(time.isNull(), F.struct(*seen.columns)).alias("untimed"),
+        )
         .agg(
             F.min(F.struct("hit_time_gmt", "hit_id", "referrer", "pagename")).alias("first"),
+            F.max("hit_time_gmt").alias("last_time"),
             F.count(F.lit(1)).alias("hits"),
             F.count_if(bought).alias("bought"),
             F.sum(F.when(bought, own_revenue(F.col("product_list")))).alias("revenue"),
         )
+        .select("ip", "first.hit_time_gmt", "first.hit_id", "first", "last_time", "hits", "bought", "revenue")
+    )
+    visits = (
+        numbered_visits(work_table(slices, "visit_slices"), gap_seconds, until="last_time", **scan)
+        .groupBy("ip", "visit_no")
+        .agg(F.min("first").alias("first"), *[F.sum(c).alias(c) for c in ("hits", "bought", "revenue")])
         .select(
             F.lower(referrer_domain(F.col("first.referrer"))).alias("host"),
             F.lower(search_keyword(F.col("first.referrer"))).alias("keyword"),
